@@ -389,10 +389,10 @@ def intraday_stream_until(spark: SparkSession, root: str, as_of: date = AS_OF, t
     msgs = _t(spark, root, "quote_messages")
     topic = _landed_topic(spark, root, run)
     table = _realtime_copy(spark, root, run)
-    first = msgs.agg(F.min("timestamp")).first()[0]
+    first = msgs.agg(F.unix_micros(F.min("timestamp"))).first()[0]
     clock = None
     if first is not None:
-        replay_start = first.replace(tzinfo=timezone.utc) if first.tzinfo is None else first
+        replay_start = datetime.fromtimestamp(first / 1e6, timezone.utc)
         offset = datetime.now(timezone.utc) - replay_start
 
         def clock() -> datetime:
