@@ -8,6 +8,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise import schemas as S
 from tickwise.functions.timefmt import EXCHANGE_TZ, LOCAL_TZ, parse_instant, time_of_day
@@ -43,8 +44,9 @@ def ticks(messages: DataFrame, tz: str = LOCAL_TZ, keep: tuple[str, ...] = ()) -
 def decode_rejects(messages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Messages that cannot become ticks, with reason unparseable, bad_time or no_ticker."""
     value = F.col("value").cast("string")
-    q = F.from_json(value, S.QUOTE)
-    is_object = F.json_object_keys(value).isNotNull()
+    checked = T.StructType(S.QUOTE.fields + [T.StructField("_corrupt", T.StringType())])
+    q = F.from_json(value, checked, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    is_object = F.ltrim(value).startswith("{") & F.col("_q").isNotNull() & F.col("_q._corrupt").isNull()
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("unparseable"))
               .when(parse_instant(F.col("_q.Date"), tz).isNull(), F.lit("bad_time"))
               .when(F.col("_q.Ticker").isNull(), F.lit("no_ticker")))
