@@ -17,6 +17,20 @@ WINDOW_WIDTH = "10 seconds"
 TICK_COLUMNS = ["ticker", "ts", "open", "high", "low", "close", "volume"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input read in fewer tasks than the cluster has cores.
+
+    JSON parsing is the costly step; an input of a few large row groups would
+    otherwise parse in a few tasks. Inputs that already have enough partitions
+    (any large landed topic) and streams are left as they are, so no extra
+    shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def decode_quotes(messages: DataFrame, tz: str = LOCAL_TZ, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Parse each message against the fixed quote schema; one row per message.
 
@@ -24,7 +38,7 @@ def decode_quotes(messages: DataFrame, tz: str = LOCAL_TZ, keep: tuple[str, ...]
     without offset is wall-clock time in ``tz``; the token NaN stays NaN.
     """
     q = F.from_json(F.col("value").cast("string"), S.QUOTE)
-    return (messages
+    return (spread(messages)
             .withColumn("_q", q)
             .select(*keep,
                     F.col("_q.Ticker").alias("ticker"),
@@ -37,8 +51,23 @@ def decode_quotes(messages: DataFrame, tz: str = LOCAL_TZ, keep: tuple[str, ...]
 
 
 def ticks(messages: DataFrame, tz: str = LOCAL_TZ, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decoded quotes that can be placed in a window: non-null time and ticker."""
-    return decode_quotes(messages, tz, keep).where(F.col("ts").isNotNull() & F.col("ticker").isNotNull())
+    """Decoded quotes that can be placed in a window: non-null time and ticker.
+
+    The JSON is parsed inside a generator, which the optimizer does not push
+    filters through, so each message is parsed once (a filter on parsed fields
+    would otherwise re-parse the text for every field it tests).
+    """
+    parsed = spread(messages).select(*keep, F.inline(F.array(F.from_json(F.col("value").cast("string"), S.QUOTE))))
+    return (parsed
+            .select(*keep,
+                    F.col("Ticker").alias("ticker"),
+                    parse_instant(F.col("Date"), tz).alias("ts"),
+                    F.col("Open").alias("open"),
+                    F.col("High").alias("high"),
+                    F.col("Low").alias("low"),
+                    F.col("Close").alias("close"),
+                    F.col("Volume").alias("volume"))
+            .where(F.col("ts").isNotNull() & F.col("ticker").isNotNull()))
 
 
 def decode_rejects(messages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
@@ -50,7 +79,7 @@ def decode_rejects(messages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("unparseable"))
               .when(parse_instant(F.col("_q.Date"), tz).isNull(), F.lit("bad_time"))
               .when(F.col("_q.Ticker").isNull(), F.lit("no_ticker")))
-    return (messages.withColumn("_q", q)
+    return (spread(messages).withColumn("_q", q)
             .select("partition", "offset", value.alias("value"), reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 

@@ -139,7 +139,8 @@ def bars_wide_to_long(wide: DataFrame, ticker: str | None = None) -> DataFrame:
         if ticker is None:
             raise ValueError("a flat frame needs the ticker it belongs to")
         return wide.select("Date", "Open", "High", "Low", "Close", "Volume", F.lit(ticker).alias("Ticker"))
-    cast = wide.select("Date", *[F.col(f"`{c}`").cast(S.BAR_STRUCT).alias(c) for c in struct_cols])
-    long = cast.unpivot("Date", struct_cols, "Ticker", "bar")
+    quoted = [F.col("`" + c.replace("`", "``") + "`") for c in struct_cols]
+    cast = wide.select("Date", *[q.cast(S.BAR_STRUCT).alias(c) for q, c in zip(quoted, struct_cols)])
+    long = cast.unpivot("Date", [F.col("`" + c.replace("`", "``") + "`") for c in struct_cols], "Ticker", "bar")
     return (long.where(F.col("bar").isNotNull())
             .select("Date", "bar.Open", "bar.High", "bar.Low", "bar.Close", "bar.Volume", "Ticker"))

@@ -53,11 +53,11 @@ def history_backfill_job(symbol_list: DataFrame, vendor: DataFrame, history: Par
 
 
 def quote_producer_job(symbol_list: DataFrame, vendor: DataFrame, topic: Topic, now: datetime, rejects: str,
-                       tz: str = LOCAL_TZ, records_per_file: int = MAX_RECORDS_PER_TRIGGER) -> None:
+                       tz: str = LOCAL_TZ, max_records: int = MAX_RECORDS_PER_TRIGGER) -> None:
     """Publish one quote per listed ticker with a usable latest bar; report the rest."""
     listed = listed_symbols(symbol_list)
     latest = latest_bar(vendor.join(listed, "Ticker", "left_semi"))
-    publish(quote_encode(quotes_valid(latest), now, tz).select("value"), topic, records_per_file)
+    publish(quote_encode(quotes_valid(latest), now, tz).select("value"), topic, max_records)
     quote_rejects(symbol_list, vendor).withColumn("fetched_at", F.lit(now)).write.mode("append").parquet(rejects)
 
 

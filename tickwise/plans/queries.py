@@ -283,9 +283,9 @@ def forecast_job(spark: SparkSession, root: str, periods: int = FC.PERIODS) -> D
 
 # ---- topic and streams -----------------------------------------------------------------------
 
-def _landed_topic(spark: SparkSession, root: str, run: str, records_per_file: int = MAX_RECORDS_PER_TRIGGER):
+def _landed_topic(spark: SparkSession, root: str, run: str, max_records: int = MAX_RECORDS_PER_TRIGGER):
     topic = folder_topic(f"{run}/topic")
-    land_records(_t(spark, root, "quote_messages"), topic, records_per_file)
+    land_records(_t(spark, root, "quote_messages"), topic, max_records)
     return topic
 
 
@@ -406,7 +406,7 @@ def price_change_feed_stream(spark: SparkSession, root: str, tz: str = LOCAL_TZ)
     """The consumer writes its per-batch update log; a second stream turns the log
     into price changes with per-ticker state."""
     run = new_run_folder(spark, "price_change_feed_stream")
-    topic = _landed_topic(spark, root, run, records_per_file=20_000)
+    topic = _landed_topic(spark, root, run)
     table = realtime_table(spark, f"{run}/stock_realtime").create(spark.createDataFrame([], S.STOCK_REALTIME))
     run_intraday_stream(spark, topic, table, StreamRun(f"{run}/checkpoint", update_log=f"{run}/update_log"), tz)
     run_change_feed(spark, f"{run}/update_log", f"{run}/changes", f"{run}/checkpoint/changes")
