@@ -63,22 +63,41 @@ def without_null_keys(df: DataFrame, key: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def _touched(table: ParquetTable, updates: DataFrame) -> DataFrame:
-    """Stored rows (with partition column) of the partitions the updates touch.
+# Above this many touched partitions the stored side is pruned by a semi join
+# instead of a literal list.
+MAX_LISTED_PARTITIONS = 10_000
 
-    A semi join on the partition column of a small distinct list lets dynamic
-    partition pruning skip every untouched partition at scan time.
+
+def _merge_touched(table: ParquetTable, updates: DataFrame, merge) -> None:
+    """Rewrite only the partitions the updates touch with ``merge(stored, updates)``.
+
+    The updates are computed once (persisted), the touched partition values are
+    read as a short list (hours, months or buckets, not rows), and the stored
+    table is read with that list as a partition filter, so untouched partitions
+    are never scanned.
     """
     part = table.layout.partition_column
-    parts = table.layout.with_partition(updates).select(part).distinct()
-    return table.read_stored().join(parts, part, "left_semi")
+    updates = updates.persist()
+    try:
+        keyed = table.layout.with_partition(updates)
+        values = [r[0] for r in keyed.select(part).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()]
+        if not values:
+            return
+        stored = table.read_stored()
+        if len(values) <= MAX_LISTED_PARTITIONS:
+            stored = stored.where(F.col(part).isin(values))
+        else:
+            stored = stored.join(keyed.select(part).distinct(), part, "left_semi")
+        merged = merge(stored.select(*table.layout.columns), updates)
+        table.overwrite_partitions(table.layout.with_partition(merged))
+    finally:
+        updates.unpersist()
 
 
 def upsert_history(table: ParquetTable, updates: DataFrame) -> None:
-    """Merge deduplicated history updates into the stored table (touched months only)."""
-    updates = without_null_keys(updates, S.HISTORY_KEY)
-    merged = merge_history(_touched(table, updates), updates)
-    table.overwrite_partitions(table.layout.with_partition(merged))
+    """Merge deduplicated history updates into the stored table (touched months only).
+    Empty updates leave the table unchanged."""
+    _merge_touched(table, without_null_keys(updates, S.HISTORY_KEY).select(*table.layout.columns), merge_history)
 
 
 def upsert_intraday(table: ParquetTable, updates: DataFrame, keep: tuple[str, ...] = KEEP_ON_MATCH) -> DataFrame:
@@ -87,17 +106,15 @@ def upsert_intraday(table: ParquetTable, updates: DataFrame, keep: tuple[str, ..
     Returns the updates with a null key, which are set aside rather than written.
     """
     rejected = null_key_rows(updates, S.REALTIME_KEY)
-    good = without_null_keys(updates, S.REALTIME_KEY)
-    merged = merge_intraday(_touched(table, good), good, keep)
-    table.overwrite_partitions(table.layout.with_partition(merged))
+    good = without_null_keys(updates, S.REALTIME_KEY).select(*table.layout.columns)
+    _merge_touched(table, good, lambda stored, upd: merge_intraday(stored, upd, keep))
     return rejected
 
 
 def upsert_forecasts(table: ParquetTable, new: DataFrame) -> None:
     """Replace stored forecasts ticker by ticker; each ticker lives in one bucket
     partition, so its old rows and new rows are swapped together."""
-    merged = replace_forecasts(_touched(table, new), new)
-    table.overwrite_partitions(table.layout.with_partition(merged))
+    _merge_touched(table, new.select(*table.layout.columns), replace_forecasts)
 
 
 def purge(table: ParquetTable) -> None:
