@@ -68,9 +68,10 @@ def local_end_time(day: date, end: time = time(21, 0), tz: str = LOCAL_TZ) -> da
 def intraday_consumer_job(spark: SparkSession, topic: Topic, table: ParquetTable, run: StreamRun,
                           tz: str = LOCAL_TZ, max_records: int = MAX_RECORDS_PER_TRIGGER,
                           stop_at: datetime | None = None, clock=None, stop_when_idle: bool = True,
-                          name: str = "intraday_bars") -> None:
+                          name: str = "intraday_bars", interval: str = "25 seconds") -> None:
     """Stream the topic into the intraday table. With ``stop_at`` the query keeps
-    running (25 s triggers) until that instant; otherwise it drains the topic."""
+    running (one trigger per ``interval``) until that instant; otherwise it
+    drains the topic and stops."""
     if stop_at is None:
         for q in start_intraday_stream(spark, topic, table, run, tz, max_records, name):
             q.awaitTermination()
@@ -78,8 +79,8 @@ def intraday_consumer_job(spark: SparkSession, topic: Topic, table: ParquetTable
                 raise RuntimeError(f"stream {q.name} failed: {q.exception()}")
         return
     queries = start_intraday_stream(spark, topic, table, run, tz, max_records, name, available_now=False,
-                                    interval="2 seconds")
-    run_until(queries, stop_at, clock, stop_when_idle=stop_when_idle)
+                                    interval=interval)
+    run_until(queries, stop_at, clock, poll_seconds=0.5, stop_when_idle=stop_when_idle)
 
 
 def intraday_job(spark: SparkSession, symbol_list: DataFrame, vendor: DataFrame, topic: Topic, table: ParquetTable,

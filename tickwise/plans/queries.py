@@ -381,7 +381,7 @@ def intraday_stream_restart(spark: SparkSession, root: str, tz: str = LOCAL_TZ)
 
 
 def intraday_stream_until(spark: SparkSession, root: str, as_of: date = AS_OF, tz: str = LOCAL_TZ) -> DataFrame:
-    """Replay the topic through the consumer with 2-second triggers until 21:00
+    """Replay the topic through the consumer with 1-second triggers until 21:00
     local time of ``as_of`` or until the topic is drained, then stop and return
     the table as written. The replay clock starts at the topic's first broker
     timestamp and advances with the wall clock."""
@@ -398,7 +398,8 @@ def intraday_stream_until(spark: SparkSession, root: str, as_of: date = AS_OF, t
         def clock() -> datetime:
             return datetime.now(timezone.utc) - offset
     jobs.intraday_consumer_job(spark, topic, table, StreamRun(f"{run}/checkpoint"), tz,
-                               stop_at=jobs.local_end_time(as_of, tz=tz), clock=clock, stop_when_idle=True)
+                               stop_at=jobs.local_end_time(as_of, tz=tz), clock=clock, stop_when_idle=True,
+                               interval="1 second")
     return table.read()
 
 

@@ -124,9 +124,15 @@ class ParquetTable:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
+    def _balanced(self, rows_with_partition: DataFrame) -> DataFrame:
+        """Group rows by partition value for the write. The rebalance hint lets
+        adaptive execution split a large partition value over several tasks and
+        merge small ones, so each folder gets few, well-sized files."""
+        return rows_with_partition.hint("rebalance", self.layout.partition_column)
+
     def create(self, rows: DataFrame) -> ParquetTable:
         """Write the table from scratch (replacing any earlier content at the path)."""
-        (self.layout.with_partition(rows)
+        (self._balanced(self.layout.with_partition(rows))
          .write.mode("overwrite").partitionBy(self.layout.partition_column).parquet(self.path))
         return self
 
@@ -138,7 +144,7 @@ class ParquetTable:
         stage = f"{self.path}_staging/{uuid.uuid4().hex}"
         part = self.layout.partition_column
         cols = self.layout.columns + [part]
-        rows_with_partition.select(*cols).write.mode("overwrite").partitionBy(part).parquet(stage)
+        self._balanced(rows_with_partition.select(*cols)).write.mode("overwrite").partitionBy(part).parquet(stage)
         staged = self.spark.read.schema(self.layout.stored_schema()).parquet(stage)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path))
@@ -148,7 +154,7 @@ class ParquetTable:
         """Replace the whole content with ``rows`` (which may be derived from this table)."""
         stage = f"{self.path}_staging/{uuid.uuid4().hex}"
         part = self.layout.partition_column
-        self.layout.with_partition(rows).write.mode("overwrite").partitionBy(part).parquet(stage)
+        self._balanced(self.layout.with_partition(rows)).write.mode("overwrite").partitionBy(part).parquet(stage)
         staged = self.spark.read.schema(self.layout.stored_schema()).parquet(stage)
         staged.write.mode("overwrite").partitionBy(part).parquet(self.path)
         remove_own_folder(self.spark, stage)
