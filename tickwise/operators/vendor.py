@@ -109,9 +109,15 @@ def quote_payload(valid: DataFrame, now: datetime, tz: str = LOCAL_TZ) -> DataFr
 
 
 def quote_encode(valid: DataFrame, now: datetime, tz: str = LOCAL_TZ) -> DataFrame:
-    """One JSON message per quote, stamped with the shared fetch time."""
+    """One JSON message per quote, stamped with the shared fetch time.
+
+    Spark writes a NaN double as the string "NaN"; the message format carries it
+    as the bare token NaN, so price fields are unquoted after serializing.
+    """
     p = quote_payload(valid, now, tz)
-    return p.select("Ticker", F.to_json(F.struct(*p.columns)).alias("value"))
+    text = F.to_json(F.struct(*p.columns))
+    bare = F.regexp_replace(text, r'"(Open|High|Low|Close)":"(NaN|Infinity|-Infinity)"', '"$1":$2')
+    return p.select("Ticker", bare.alias("value"))
 
 
 def quote_rejects(symbol_list: DataFrame, vendor: DataFrame) -> DataFrame:
