@@ -33,10 +33,16 @@ def daily_bar_scan(vendor: DataFrame, symbol_list: DataFrame, as_of: date) -> Da
     The session filter is a range on the leading date text, and the ticker filter a
     semi join, so a symbol listed twice does not double rows.
     """
-    session = vendor.where(leading_date(F.col("Date")) == F.lit(as_of))
+    session = vendor.where(session_prefilter(as_of) & (leading_date(F.col("Date")) == F.lit(as_of)))
     return session.join(listed_symbols(symbol_list), "Ticker", "left_semi").select(*VENDOR_COLUMNS)
 
 
+def session_prefilter(as_of: date):
+    """A text-prefix test implied by "the leading date is ``as_of``"; Parquet can
+    evaluate it from column statistics, so other sessions' row groups are skipped."""
+    return F.col("Date").startswith(as_of.isoformat())
+
+
 def bars_normalize(vendor: DataFrame) -> DataFrame:
     """Landed bars in stored history form; no row is dropped or merged."""
     return vendor.select(*_normalized_columns())

@@ -18,11 +18,11 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.timefmt import LOCAL_TZ
+from tickwise.functions.timefmt import LOCAL_TZ, leading_date
 from tickwise.operators import forecast as FC
 from tickwise.operators.merge import upsert_forecasts, upsert_history
 from tickwise.operators.vendor import (daily_load_quarantine, latest_bar, listed_symbols, quote_encode,
-                                       quote_rejects, quotes_valid, vendor_bars_dedup)
+                                       quote_rejects, quotes_valid, session_prefilter, vendor_bars_dedup)
 from tickwise.sources.tables import ParquetTable, append_rows
 from tickwise.sources.topic import MAX_RECORDS_PER_TRIGGER, Topic, publish
 from tickwise.streaming.bars import StreamRun, run_until, start_intraday_stream
@@ -30,6 +30,8 @@ from tickwise.streaming.bars import StreamRun, run_until, start_intraday_stream
 
 def history_updates(vendor: DataFrame, symbol_list: DataFrame, as_of: date | None = None) -> DataFrame:
     """Deduplicated, normalized bars of the listed tickers (of one session if ``as_of``)."""
+    if as_of is not None:
+        vendor = vendor.where(session_prefilter(as_of))
     updates = vendor_bars_dedup(vendor)
     if as_of is not None:
         updates = updates.where(F.col("date") == F.lit(as_of))
@@ -39,8 +41,8 @@ def history_updates(vendor: DataFrame, symbol_list: DataFrame, as_of: date | Non
 def daily_ingest_job(symbol_list: DataFrame, vendor: DataFrame, history: ParquetTable, as_of: date,
                      quarantine: str) -> None:
     """Load one session's landed bars of the listed tickers into stored history."""
-    session = vendor.where(F.col("Date").startswith(as_of.isoformat()) | F.col("Date").isNull()
-                           | ~F.col("Date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"))
+    # rows that belong to this session, or to no readable session at all
+    session = vendor.where(session_prefilter(as_of) | leading_date(F.col("Date")).isNull())
     append_rows(daily_load_quarantine(session).withColumn("load_date", F.lit(as_of)), quarantine)
     upsert_history(history, history_updates(vendor, symbol_list, as_of).drop("fetched_at"))
 

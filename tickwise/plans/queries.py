@@ -372,7 +372,7 @@ def intraday_stream_restart(spark: SparkSession, root: str, tz: str = LOCAL_TZ)
     topic = folder_topic(f"{run}/topic")
     table = _realtime_copy(spark, root, run)
     sr = StreamRun(f"{run}/checkpoint", quarantine=f"{run}/quarantine")
-    mid = msgs.approxQuantile("offset", [0.5], 0.0)[0] if msgs.head(1) else 0
+    mid = msgs.approxQuantile("offset", [0.5], 0.01)[0] if msgs.head(1) else 0
     land_records(msgs.where(F.col("offset") <= mid), topic)
     run_intraday_stream(spark, topic, table, sr, tz)
     land_records(msgs.where(F.col("offset") > mid), topic)
