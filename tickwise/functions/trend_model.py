@@ -13,8 +13,9 @@ The model follows the decomposable time-series form of Taylor and Letham,
 It is fitted as a MAP estimate by iteratively reweighted ridge regression (the
 Laplace prior becomes a reweighted quadratic), a fixed number of rounds, so the
 same input always gives the same numbers. The uncertainty band is closed-form:
-observation noise plus the variance of future slope changes drawn at the
-historical changepoint rate with the fitted mean change size.
+the empirical quantile of the absolute residuals (the observation noise)
+combined with the variance of future slope changes drawn at the historical
+changepoint rate with the fitted mean change size.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ class Fit:
     sigma: float
     delta_rate: float
     delta_size: float
+    abs_resid: np.ndarray
 
 
 def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -87,7 +89,7 @@ def fit_series(days: np.ndarray, y: np.ndarray) -> Fit:
         changepoints = np.empty(0)
     total_days = days[-1] - days[0]
     fit = Fit(start, span, scale, changepoints, total_days >= 14, total_days >= 730,
-              np.empty(0), 0.0, 0.0, 0.0)
+              np.empty(0), 0.0, 0.0, 0.0, np.empty(0))
     x = _design(fit, days)
     p = x.shape[1]
     n_delta = changepoints.size
@@ -111,6 +113,7 @@ def fit_series(days: np.ndarray, y: np.ndarray) -> Fit:
             weights = 1.0 / (CHANGEPOINT_SCALE * np.maximum(np.abs(beta[delta_slice]), 1e-4))
     fit.beta = beta
     fit.sigma = float(np.sqrt(sigma2))
+    fit.abs_resid = np.abs(ys - x @ beta)
     deltas = beta[delta_slice]
     fit.delta_rate = float(n_delta)  # changepoints per unit of scaled time
     fit.delta_size = float(np.mean(np.abs(deltas))) if n_delta else 0.0
@@ -125,9 +128,12 @@ def predict(fit: Fit, days: np.ndarray, width: float = 0.8) -> tuple[np.ndarray,
     ahead = np.maximum((days - (fit.start + fit.span)) / fit.span, 0.0)
     # Laplace(b) changes have variance 2 b^2; a change at s adds delta * (h - s)
     trend_var = fit.delta_rate * 2.0 * fit.delta_size ** 2 * ahead ** 3 / 3.0
-    sd = np.sqrt(fit.sigma ** 2 + trend_var)
     z = NormalDist().inv_cdf(0.5 + width / 2.0)
-    return yhat * fit.scale, (yhat - z * sd) * fit.scale, (yhat + z * sd) * fit.scale
+    # noise half-width: the empirical ``width`` quantile of absolute residuals, so
+    # the in-sample band covers that share of the fitted closes
+    noise = float(np.quantile(fit.abs_resid, width)) if fit.abs_resid.size else z * fit.sigma
+    half = np.sqrt(noise ** 2 + z ** 2 * trend_var)
+    return yhat * fit.scale, (yhat - half) * fit.scale, (yhat + half) * fit.scale
 
 
 def business_days_after(last: np.datetime64, periods: int) -> np.ndarray:
