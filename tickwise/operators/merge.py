@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise import schemas as S
-from tickwise.sources.tables import ParquetTable
+from tickwise.sources.tables import ParquetTable, append_rows
 
 # Values a matched intraday window keeps from the stored row.
 KEEP_ON_MATCH = ("min_open", "window_end")
@@ -100,15 +100,24 @@ def upsert_history(table: ParquetTable, updates: DataFrame) -> None:
     _merge_touched(table, without_null_keys(updates, S.HISTORY_KEY).select(*table.layout.columns), merge_history)
 
 
-def upsert_intraday(table: ParquetTable, updates: DataFrame, keep: tuple[str, ...] = KEEP_ON_MATCH) -> DataFrame:
+def upsert_intraday(table: ParquetTable, updates: DataFrame, keep: tuple[str, ...] = KEEP_ON_MATCH,
+                    quarantine: str | None = None) -> int:
     """Merge window bars into the stored table (touched hours only).
 
-    Returns the updates with a null key, which are set aside rather than written.
+    Updates with a null key are set aside (appended to ``quarantine`` when
+    given) rather than written; returns how many there were.
     """
-    rejected = null_key_rows(updates, S.REALTIME_KEY)
-    good = without_null_keys(updates, S.REALTIME_KEY).select(*table.layout.columns)
-    _merge_touched(table, good, lambda stored, upd: merge_intraday(stored, upd, keep))
-    return rejected
+    updates = updates.persist()
+    try:
+        good = without_null_keys(updates, S.REALTIME_KEY).select(*table.layout.columns)
+        _merge_touched(table, good, lambda stored, upd: merge_intraday(stored, upd, keep))
+        rejected = null_key_rows(updates, S.REALTIME_KEY)
+        n = rejected.count()
+        if n and quarantine:
+            append_rows(rejected, quarantine)
+        return n
+    finally:
+        updates.unpersist()
 
 
 def upsert_forecasts(table: ParquetTable, new: DataFrame) -> None:

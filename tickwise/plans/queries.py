@@ -254,8 +254,8 @@ def intraday_upsert(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> DataF
     """Window bars over all messages, merged as one batch into a copy of the intraday table."""
     run = new_run_folder(spark, "intraday_upsert")
     table = _realtime_copy(spark, root, run)
-    rejected = upsert_intraday(table, Q.window_bars(Q.ticks(_t(spark, root, "quote_messages"), tz)))
-    append_rows(rejected, f"{run}/quarantine")
+    upsert_intraday(table, Q.window_bars(Q.ticks(_t(spark, root, "quote_messages"), tz)),
+                    quarantine=f"{run}/quarantine")
     return table.read()
 
 
