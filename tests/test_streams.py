@@ -87,3 +87,35 @@ def test_publish_round_trip(spark):
     out = sorted(r.value or "" for r in Q.quote_publish(spark, root).collect())
     given = sorted(r.value or "" for r in spark.read.schema(S.TOPIC_RECORD).parquet(f"{root}/quote_messages.parquet").collect())
     assert out == given
+
+
+def test_rate_limit_per_trigger(spark):
+    from tickwise.sources.tables import new_run_folder
+    from tickwise.sources.topic import folder_topic, land_records, read_topic_stream
+    root = data_dir("sf0.01")
+    run = new_run_folder(spark, "test_rate")
+    topic = folder_topic(f"{run}/topic")
+    land_records(spark.read.schema(S.TOPIC_RECORD).parquet(f"{root}/quote_messages.parquet"), topic, max_records=4000)
+    q = (read_topic_stream(spark, topic, max_records=4000).writeStream.format("noop")
+         .option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    sizes = [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]]
+    assert max(sizes) <= 4000 and sum(sizes) == spark.read.parquet(f"{root}/quote_messages.parquet").count()
+
+
+def test_replayed_batch_changes_nothing(spark):
+    from tickwise.operators.quotes import ticks, window_bars
+    from tickwise.sources.tables import new_run_folder, realtime_table
+    from tickwise.streaming.bars import StreamRun, upsert_sink
+    root = data_dir("sf0.001")
+    run = new_run_folder(spark, "test_replay")
+    table = realtime_table(spark, f"{run}/rt").create(spark.createDataFrame([], S.STOCK_REALTIME))
+    msgs = spark.read.schema(S.TOPIC_RECORD).parquet(f"{root}/quote_messages.parquet")
+    first = window_bars(ticks(msgs.where("offset % 2 = 0")))
+    second = window_bars(ticks(msgs))
+    sink = upsert_sink(table, StreamRun(f"{run}/ck", quarantine=f"{run}/q"))
+    sink(first, 0)
+    sink(second, 1)
+    once = sorted(tuple(str(v) for v in r) for r in table.read().collect())
+    sink(second, 1)
+    assert sorted(tuple(str(v) for v in r) for r in table.read().collect()) == once
