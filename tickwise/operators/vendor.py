@@ -156,3 +156,22 @@ def bars_wide_to_long(wide: DataFrame, ticker: str | None = None) -> DataFrame:
     long = cast.unpivot("Date", [F.col("`" + c.replace("`", "``") + "`") for c in struct_cols], "Ticker", "bar")
     return (long.where(F.col("bar").isNotNull())
             .select("Date", "bar.Open", "bar.High", "bar.Low", "bar.Close", "bar.Volume", "Ticker"))
+
+
+def vendor_history_drift(vendor: DataFrame, history: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Where a landed vendor bar and a stored daily bar share (date, ticker), how far
+    the vendor's (adjusted) close is from the stored close.
+
+    The daily merge replaces stored values with the vendor's, so this report shows
+    what a load would rewrite: ``close_diff = vendor_close - stored_close``,
+    ``rel_diff = close_diff / |stored_close|`` (null when the stored close is 0) and
+    ``drifted`` when ``|rel_diff|`` exceeds ``tolerance``. Pairs with a missing close
+    on either side are reported with null differences.
+    """
+    v = vendor_bars_dedup(vendor).select("date", "ticker", F.col("close").alias("vendor_close"))
+    h = history.select("date", "ticker", F.col("close").alias("stored_close"))
+    diff = F.col("vendor_close") - F.col("stored_close")
+    rel = F.when(F.col("stored_close") != 0, diff / F.abs(F.col("stored_close")))
+    return (v.join(h, ["date", "ticker"])
+            .select("date", "ticker", "vendor_close", "stored_close", diff.alias("close_diff"), rel.alias("rel_diff"),
+                    (F.abs(rel) > F.lit(tolerance)).alias("drifted")))

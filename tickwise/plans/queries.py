@@ -80,6 +80,11 @@ def quote_encode(spark: SparkSession, root: str, now: datetime = PRODUCER_NOW, t
     return V.quote_encode(V.quotes_valid(V.latest_bar(_t(spark, root, "vendor_daily"))), now, tz)
 
 
+def vendor_history_drift(spark: SparkSession, root: str, tolerance: float = 0.01) -> DataFrame:
+    """Vendor closes against stored closes on shared (date, ticker) keys."""
+    return V.vendor_history_drift(_t(spark, root, "vendor_daily"), _t(spark, root, "stock_history"), tolerance)
+
+
 def quote_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Listed tickers without a quote, written to the rejects table and read back."""
     out = new_run_folder(spark, "quote_rejects") + "/rejects"
