@@ -131,13 +131,40 @@ def price_series(history: DataFrame, realtime: DataFrame, as_of: date, range_nam
 
 def price_series_ranges(history: DataFrame, realtime: DataFrame, as_of: date, ranges, tz: str = LOCAL_TZ,
                         symbols=None) -> DataFrame:
-    """Several ranges at once, each row tagged with its range."""
-    parts = [price_series_points(history, realtime, as_of, r, tz, symbols).withColumn("range", F.lit(r))
-             for r in ranges]
+    """Several ranges at once, each row tagged with its range, from one scan of
+    history and one pass over today's intraday points (instead of one plan per
+    range): a daily row is tagged with every range it falls in; an intraday point
+    with 1d and 5d always, and with longer ranges only when its ticker has no
+    daily bar dated ``as_of``."""
+    ranges = list(ranges)
+    hist_ranges = [r for r in ranges if r != "1d"]
+    long_ranges = [r for r in ranges if r not in ("1d", "5d")]
+    parts = []
+    if hist_ranges:
+        widest = max(range_days(r) for r in hist_ranges)
+        h = _symbols(history_since(history, as_of, widest), symbols)
+        tags = F.array_compact(F.array(*[
+            F.when(F.col("date") >= F.lit(as_of - timedelta(days=range_days(r))), F.lit(r)) for r in hist_ranges]))
+        parts.append(h.withColumn("range", F.explode(tags)).select(
+            "range", "ticker", F.lit("history").alias("source"),
+            local_midnight(F.col("date"), tz).alias("window_start"), F.col("close").alias("close_price")))
+    always = [r for r in ranges if r in ("1d", "5d")]
+    if always or long_ranges:
+        today = _symbols(intraday_today(realtime, as_of, tz), symbols)
+        if long_ranges:
+            settled = has_bar_on(history, as_of).distinct().withColumn("_settled", F.lit(True))
+            today = today.join(settled, "ticker", "left")
+            settled_flag = F.col("_settled").isNotNull()
+        else:
+            settled_flag = F.lit(True)
+        tags = F.array_compact(F.array(*[F.lit(r) for r in always],
+                                       *[F.when(~settled_flag, F.lit(r)) for r in long_ranges]))
+        parts.append(today.withColumn("range", F.explode(tags)).select(
+            "range", "ticker", F.lit("intraday").alias("source"), "window_start", "close_price"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("range", "ticker", "source", "window_start", "close_price")
+    return out
 
 
 def _latest_per_ticker(points: DataFrame, order_cols: list[str]) -> DataFrame:
