@@ -130,34 +130,55 @@ def price_change_feed(messages: DataFrame, tz: str = LOCAL_TZ, width: str = WIND
 
     A new window at the same price emits; a tick revising an older window does not.
 
-    The per-ticker scan is split into blocks of ``block_seconds`` of broker time so
-    that a ticker carrying a large share of all messages is spread over many
-    tasks: each block scans locally, and only one row per (ticker, block) takes
-    part in the cross-block prefix (running max of window_start, last point).
+    Only ticks of the ticker's latest window can change the point, and a window
+    stays latest for one unbroken stretch of the ticker's ticks, so its running
+    close is a running max over those ticks alone: no shuffle by window is needed.
+    The ordered scan is split into blocks of ``block_seconds`` of broker time, so
+    a ticker carrying a large share of all messages is spread over many tasks.
+    The ticks are shuffled once, by (ticker, block), and scanned in order; the
+    last row of each block carries its summary, so only one row per (ticker,
+    block) enters the cross-block prefix (latest window before the block, its
+    close and the last point).
     """
-    log = bar_update_log(messages, tz, width)
-    order = F.struct("timestamp", "partition", "offset")
-    t = log.withColumn("block", F.floor(F.unix_micros("timestamp") / F.lit(block_seconds * 1_000_000)))
-    blocks = Window.partitionBy("ticker").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-
-    # latest window seen before each block
-    prior_max = (t.groupBy("ticker", "block").agg(F.max("window_start").alias("bmax"))
-                 .select("ticker", "block", F.max("bmax").over(blocks).alias("prior_max")))
-    in_block = (Window.partitionBy("ticker", "block").orderBy("timestamp", "partition", "offset")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    current = (t.join(prior_max, ["ticker", "block"])
-               .withColumn("latest", F.greatest(F.max("window_start").over(in_block), F.col("prior_max")))
-               .where(F.col("window_start") == F.col("latest"))
-               .withColumn("point", F.struct("window_start", "close_price"))
-               .drop("prior_max", "latest"))
-
-    # the last point of each earlier block, for the first point of a block
-    prior_point = (current.groupBy("ticker", "block").agg(F.max_by("point", order).alias("bpoint"))
-                   .select("ticker", "block", F.last("bpoint", ignorenulls=True).over(blocks).alias("prior_point")))
-    seq = Window.partitionBy("ticker", "block").orderBy("timestamp", "partition", "offset")
-    prev = F.coalesce(F.lag("point").over(seq), F.col("prior_point"))
-    return (current.join(prior_point, ["ticker", "block"], "left")
-            .withColumn("prev", prev)
+    order = ["timestamp", "partition", "offset"]
+    block = F.coalesce(F.floor(F.unix_micros("timestamp") / F.lit(block_seconds * 1_000_000)), F.lit(0))
+    in_block = Window.partitionBy("ticker", "block").orderBy(*order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("ticker", "block")
+    # one ordered pass per block: running latest window, the block's latest
+    # window and that window's highest close, and the block's last tick
+    scan = (with_window_start(ticks(messages, tz, keep=("partition", "offset", "timestamp")), width)
+            .select("ticker", block.alias("block"), *order, "window_start", "close")
+            .repartition("ticker", "block")
+            .withColumn("rmax", F.max("window_start").over(so_far))
+            .withColumn("last", F.lead(F.lit(1)).over(in_block).isNull())
+            .withColumn("bmax", F.max("window_start").over(whole))
+            .withColumn("bclose", F.max(F.when(F.col("window_start") == F.col("bmax"), F.col("close"))).over(whole)))
+
+    # cross-block prefix, one row per (ticker, block)
+    before = Window.partitionBy("ticker").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    by_block = Window.partitionBy("ticker").orderBy("block")
+    ends = (scan.where("last").select("ticker", "block", "bmax", "bclose")
+            .withColumn("prior_max", F.max("bmax").over(before))
+            .withColumn("end_latest", F.greatest("bmax", "prior_max"))
+            .withColumn("end_close", F.max(F.when(F.col("bmax") == F.col("end_latest"), F.col("bclose")))
+                        .over(Window.partitionBy("ticker", "end_latest").orderBy("block")
+                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    prior = ends.select("ticker", "block", "prior_max",
+                        F.lag("end_close").over(by_block).alias("carry"),
+                        F.lag(F.struct(F.col("end_latest").alias("window_start"),
+                                       F.col("end_close").alias("close_price"))).over(by_block).alias("prior_point"))
+
+    in_window = Window.partitionBy("ticker", "block", "window_start").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    current = (scan.join(prior, ["ticker", "block"])
+               .where(F.col("window_start") == F.greatest("rmax", "prior_max"))
+               .withColumn("close_price", F.greatest(
+                   F.max("close").over(in_window),
+                   F.when(F.col("window_start") == F.col("prior_max"), F.col("carry"))))
+               .withColumn("point", F.struct("window_start", "close_price")))
+    prev = F.coalesce(F.lag("point").over(in_block), F.col("prior_point"))
+    return (current.withColumn("prev", prev)
             .where(F.col("prev").isNull() | ~F.col("point").eqNullSafe(F.col("prev")))
             .select("partition", "offset", "ticker", "window_start", "close_price"))
 
