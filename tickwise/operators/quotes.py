@@ -53,20 +53,20 @@ def decode_quotes(messages: DataFrame, tz: str = LOCAL_TZ, keep: tuple[str, ...]
 def ticks(messages: DataFrame, tz: str = LOCAL_TZ, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decoded quotes that can be placed in a window: non-null time and ticker.
 
-    The JSON is parsed inside a generator, which the optimizer does not push
-    filters through, so each message is parsed once (a filter on parsed fields
-    would otherwise re-parse the text for every field it tests).
+    The JSON is parsed, and the time read, inside generators, which the
+    optimizer does not push filters through: each message is parsed once and its
+    time read once (a filter on derived fields would otherwise recompute them for
+    every field it tests and again for the output).
     """
     parsed = spread(messages).select(*keep, F.inline(F.array(F.from_json(F.col("value").cast("string"), S.QUOTE))))
-    return (parsed
-            .select(*keep,
-                    F.col("Ticker").alias("ticker"),
+    tick = F.struct(F.col("Ticker").alias("ticker"),
                     parse_instant(F.col("Date"), tz).alias("ts"),
                     F.col("Open").alias("open"),
                     F.col("High").alias("high"),
                     F.col("Low").alias("low"),
                     F.col("Close").alias("close"),
                     F.col("Volume").alias("volume"))
+    return (parsed.select(*keep, F.inline(F.array(tick)))
             .where(F.col("ts").isNotNull() & F.col("ticker").isNotNull()))
 
 
