@@ -139,16 +139,17 @@ class ParquetTable:
     def overwrite_partitions(self, rows_with_partition: DataFrame) -> None:
         """Swap in the partitions present in ``rows_with_partition``; others stay.
 
-        The rows may be derived from this table, so they are staged first.
+        The rows may be derived from this table. A dynamic partition overwrite
+        writes its files to a job staging folder and replaces the written
+        partitions only when the job commits, after every task (and any retried
+        stage) has finished reading the stored files, so no copy is needed and a
+        failed job leaves the table as it was.
         """
-        stage = f"{self.path}_staging/{uuid.uuid4().hex}"
         part = self.layout.partition_column
         cols = self.layout.columns + [part]
-        self._balanced(rows_with_partition.select(*cols)).write.mode("overwrite").partitionBy(part).parquet(stage)
-        staged = self.spark.read.schema(self.layout.stored_schema()).parquet(stage)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (self._balanced(rows_with_partition.select(*cols))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path))
-        remove_own_folder(self.spark, stage)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole content with ``rows`` (which may be derived from this table)."""
