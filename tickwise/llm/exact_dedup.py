@@ -33,7 +33,8 @@ class DigestIndex:
             self._append(spark.createDataFrame([], "digest string, keep_id long, group_size long"))
 
     def _append(self, entries: DataFrame) -> None:
-        (entries.repartition(self.buckets, "digest").write.mode("append").format("parquet")
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))  # one task, hence one file, for each bucket
+        (entries.repartition(self.buckets, bucket).write.mode("append").format("parquet")
          .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table))
 
     def entries(self) -> DataFrame:
