@@ -5,17 +5,33 @@ Every function takes the session and the folder holding ``<table>.parquet``.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwise.llm import exact_dedup, line_dedup, simhash
+from tickwise.llm import bpe, exact_dedup, line_dedup, simhash
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_path(folder: str | None, name: str) -> str:
+    """A tokenizer file in ``folder``, which defaults to the environment's ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text decoded from them."""
+    vocabulary = tokenizer_path(tokenizers, "byte_bpe_50k.json")
+    encoded = table(spark, root, "documents").select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids"))
+    decoded = bpe.decode(F.col("ids"), vocabulary).cast("binary")
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which row stays of every group of equal texts, through a fresh digest index."""
     index = exact_dedup.DigestIndex(spark, f"digest_index_{uuid.uuid4().hex}")
