@@ -49,26 +49,23 @@ class Vocabulary:
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         self.ids = model["vocab"]
         self.added = {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.letters = byte_letters()
+        self.packed = {part: i.to_bytes(4, "little") for part, i in (self.ids | self.added).items()}
+        self.letters = dict(enumerate(byte_letters()))
         self.words: dict[str, bytes] = {}
 
-    def rank(self, word: str, bounds: list[int], i: int) -> int:
-        """Rank of the merge of parts ``i`` and ``i + 1``."""
-        if i < 0 or i + 2 >= len(bounds):
-            return NO_MERGE
-        a, b, c = bounds[i:i + 3]
-        return self.ranks.get((word[a:b], word[b:c]), NO_MERGE)
-
     def merge_short(self, word: str) -> list[str]:
+        rank_of = self.ranks.get
         bounds = list(range(len(word) + 1))
-        ranks = [self.rank(word, bounds, i) for i in range(len(word) - 1)]
+        ranks = [rank_of(pair, NO_MERGE) for pair in zip(word, word[1:])]
         while ranks and (least := min(ranks)) < NO_MERGE:
             i = ranks.index(least)
             del bounds[i + 1], ranks[i]
+            start, end = bounds[i], bounds[i + 1]
+            merged = word[start:end]
             if i:
-                ranks[i - 1] = self.rank(word, bounds, i - 1)
+                ranks[i - 1] = rank_of((word[bounds[i - 1]:start], merged), NO_MERGE)
             if i < len(ranks):
-                ranks[i] = self.rank(word, bounds, i)
+                ranks[i] = rank_of((merged, word[end:bounds[i + 2]]), NO_MERGE)
         return [word[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def merge_long(self, word: str) -> list[str]:
@@ -94,28 +91,29 @@ class Vocabulary:
         return [word[a:b] for a, b in enumerate(end) if b]
 
     def encode_word(self, word: str) -> bytes:
-        spelled = "".join([self.letters[b] for b in word.encode()])
+        spelled = word.encode().decode("latin-1").translate(self.letters)
         parts = self.merge_short(spelled) if len(spelled) <= SHORT_WORD else self.merge_long(spelled)
-        return np.array([self.ids[p] for p in parts], "<u4").tobytes()
+        return b"".join([self.packed[p] for p in parts])
 
     def encode(self, text: str, split: regex.Pattern, added: regex.Pattern | None) -> bytes:
         packed = []
+        known = self.words
         for piece in added.split(text) if added else [text]:
             if piece in self.added:
-                packed.append(self.added[piece].to_bytes(4, "little"))
+                packed.append(self.packed[piece])
                 continue
-            for word in split.findall(piece):
-                ids = self.words.get(word)
+            words = split.findall(piece)
+            for word, ids in zip(words, map(known.get, words)):
                 if ids is None:
-                    if len(self.words) >= CACHED_WORDS:
-                        self.words.clear()
-                    ids = self.words[word] = self.encode_word(word)
+                    ids = self.encode_word(word)
+                    if len(known) < CACHED_WORDS:  # frequent words come early, so the first ones stay
+                        known[word] = ids
                 packed.append(ids)
         return b"".join(packed)
 
     def spelling(self) -> dict[int, bytes]:
         """The bytes that each id stands for."""
-        byte_of = {letter: b for b, letter in enumerate(self.letters)}
+        byte_of = {letter: b for b, letter in self.letters.items()}
         spelled = {i: bytes([byte_of[letter] for letter in part]) for part, i in self.ids.items()
                    if part not in self.added}
         return spelled | {i: part.encode() for part, i in self.added.items()}
@@ -149,8 +147,9 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
 
     def batches(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelling = Vocabulary(content).spelling()
+        spelled = np.array([spelling.get(i, b"") for i in range(max(spelling) + 1)], object)
         for batch in packed:
-            yield pa.array([b"".join(map(spelling.__getitem__, np.frombuffer(p.as_py() or b"", "<u4").tolist()))
-                            .decode("utf-8", "replace") for p in batch], pa.string())
+            yield pa.array([b"".join(spelled[np.frombuffer(p or b"", "<u4")].tolist()).decode("utf-8", "replace")
+                            for p in batch.to_pylist()], pa.string())
 
     return F.arrow_udf(batches, "string")(ids)
