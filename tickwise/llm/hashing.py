@@ -6,6 +6,7 @@ word becomes a Python object. Words are runs of bytes other than ASCII white spa
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -43,6 +44,15 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, edges - edges[0]
 
 
+def slices(edges: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Runs ``(first, last)`` of texts of about ``size`` bytes; a longer text is a run of its own."""
+    first = 0
+    while first < len(edges) - 1:
+        last = max(first + 1, int(np.searchsorted(edges, edges[first] + size, side="right")) - 1)
+        yield first, last
+        first = last
+
+
 def word_hashes(data: np.ndarray, edges: np.ndarray, letters: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and how many words each text has.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.shipping import ship_package_by_value
-from tickwise.llm.hashing import EXACT, mixed, utf8, word_hashes
+from tickwise.llm.hashing import EXACT, mixed, slices, utf8, word_hashes
 
 TABLE_BITS = 18
 DIMENSIONS = 8
@@ -60,20 +60,11 @@ def feature_groups(data: np.ndarray, edges: np.ndarray) -> Iterator[tuple[np.nda
         yield _slots(value, run), np.concatenate(([0], np.cumsum(sizes)))
 
 
-def _slices(edges: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Runs of texts of a few megabytes; a longer text is a run of its own."""
-    first = 0
-    while first < len(edges) - 1:
-        last = max(first + 1, int(np.searchsorted(edges, edges[first] + BYTES_AT_ONCE, side="right")) - 1)
-        yield first, last
-        first = last
-
-
 def scores(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
     """Probability of class 1 for every text; one without features has that of the bias alone."""
     data, edges = utf8(texts)
     result = np.empty(len(texts))
-    for first, last in _slices(edges):
+    for first, last in slices(edges, BYTES_AT_ONCE):
         sums, counts = np.zeros(last - first), np.zeros(last - first)
         for slots, ends in feature_groups(data[edges[first]:edges[last]], edges[first:last + 1] - edges[first]):
             running = np.concatenate(([0.0], np.cumsum(weights[slots], dtype=np.float64)))

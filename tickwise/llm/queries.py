@@ -8,10 +8,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import bpe, exact_dedup, line_dedup, simhash
+from tickwise.llm import (bpe, exact_dedup, language_model, licenses, line_dedup, neighbours, packing, quality,
+                          simhash, token_files)
+from tickwise.llm.staging import Staging
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -23,6 +25,50 @@ def tokenizer_path(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def id_fold(id_column: str, folds: int) -> Column:
+    """A fixed fold of every id: the checksum of its digits."""
+    return F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(folds))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    fold = id_fold("doc_id", 10)
+    scored = language_model.score(table(spark, root, "documents"), learn=fold != 0)
+    return scored.withColumn("held_out", F.coalesce(fold == 0, F.lit(False)))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that every document names or contains."""
+    return licenses.scan_licenses(table(spark, root, "documents"))
+
+
+def length_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Padded length and training batch of every document."""
+    return packing.batches(table(spark, root, "documents"), packing.word_count(F.col("text")))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document as learned from the labels of two thirds of the ids."""
+    documents, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    fold = id_fold("doc_id", 3)
+    labelled = documents.join(labels.where(fold != 1), "doc_id").select("text", "quality")
+    score = quality.quality(F.col("text"), quality.train(labelled, label_column="quality"))
+    scored = documents.select("doc_id", F.coalesce(fold == 1, F.lit(False)).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector."""
+    return neighbours.search(table(spark, root, "embeddings"), is_query=F.col("vec_id") % 20 == 0)
+
+
+def token_id_files(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Place, size and checksum of every document's token ids, read back from the files written."""
+    folder = Staging(spark, "token_files").new_path()
+    token_files.write_ids(table(spark, root, "documents"), folder, tokenizer_path(tokenizers, "word_bpe_49k.json"), end_id=1)
+    return token_files.read_documents(spark.read.schema(token_files.SEGMENT_SCHEMA).parquet(folder))
+
+
 def byte_pair_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
     vocabulary = tokenizer_path(tokenizers, "byte_bpe_50k.json")

@@ -33,7 +33,8 @@ BLOCK = 4096
 SHARE_PACKED = 95
 SEGMENT = 1 << 20
 CACHED_WORDS = 500_000
-HEADER = struct.Struct("<IBH")
+HEADER = "<IBH"
+HEADER_SIZE = struct.calcsize(HEADER)
 
 SEGMENT_SCHEMA = "part int, before long, doc_id array<long>, n_tokens array<long>, payload binary"
 
@@ -46,19 +47,19 @@ def pack_block(ids: np.ndarray) -> bytes:
     width = int(np.percentile(lengths, SHARE_PACKED, method="inverted_cdf"))
     places = np.flatnonzero(lengths > width)
     bits = np.unpackbits(rest.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)[:, 32 - width:]
-    return b"".join((HEADER.pack(least, width, len(places)), np.packbits(bits).tobytes(),
+    return b"".join((struct.pack(HEADER, least, width, len(places)), np.packbits(bits).tobytes(),
                      places.astype("<u2").tobytes(), rest[places].astype("<u4").tobytes()))
 
 
 def unpack_block(block: memoryview, count: int) -> np.ndarray:
-    least, width, n_exceptions = HEADER.unpack_from(block)
+    least, width, n_exceptions = struct.unpack_from(HEADER, block)
     size = (count * width + 7) // 8
     bits = np.zeros((count, 32), np.uint8)
-    packed = np.frombuffer(block, np.uint8, size, HEADER.size)
+    packed = np.frombuffer(block, np.uint8, size, HEADER_SIZE)
     bits[:, 32 - width:] = np.unpackbits(packed, count=count * width).reshape(count, width)
     ids = np.packbits(bits, axis=1).view(">u4").ravel().astype(np.uint32)
-    places = np.frombuffer(block, "<u2", n_exceptions, HEADER.size + size)
-    ids[places] = np.frombuffer(block, "<u4", n_exceptions, HEADER.size + size + 2 * n_exceptions)
+    places = np.frombuffer(block, "<u2", n_exceptions, HEADER_SIZE + size)
+    ids[places] = np.frombuffer(block, "<u4", n_exceptions, HEADER_SIZE + size + 2 * n_exceptions)
     return ids + np.uint32(least)
 
 
