@@ -27,7 +27,7 @@ from tickwise.llm.hashing import mixed, slices, utf8, word_hashes
 from tickwise.llm.staging import Staging
 
 END = np.uint64(1)
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 KEYS_PER_BUCKET = 1 << 18
 #: Bytes of a key that travel. With a bucket's few keys, two share them once in a hundred million.
 KEY_BYTES = 6
