@@ -86,10 +86,11 @@ def unpack(payload: bytes, start: int = 0, stop: int | None = None) -> np.ndarra
 
 
 class WordTokenizer:
-    """A tokenizer of the library that drops white space, asked once for each distinct word.
+    """A lower-casing tokenizer of the library that drops white space, asked once for each distinct word.
 
     Such a tokenizer treats the parts between ASCII white space alike wherever they
-    stand, so the ids of a text are those of its parts in a row.
+    stand, so the ids of a text are those of its parts in a row. Added tokens are found
+    before lower-casing; texts that may hold one keep their case.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -98,22 +99,22 @@ class WordTokenizer:
         self.library.no_padding()
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Packed little-endian ids of every text."""
+    def encode(self, text: bytes) -> bytes:
+        """Packed little-endian ids of a text."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        words = [t.split() for t in texts]
-        new = list({w for of_text in words for w in of_text}.difference(self.known))
+        words = (text if b"<|" in text else text.lower()).split()
+        new = list({w for w in words if w not in self.known})
         encoded = self.library.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return [b"".join(map(self.known.__getitem__, of_text)) for of_text in words]
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id",
               text_column: str = "text") -> None:
     """Write the ids of all texts to ``folder``, in ascending order of ``id_column``.
 
-    ``tokenizer_file`` is the JSON file of a tokenizer that drops white space. Each
+    ``tokenizer_file`` is the JSON file of a tokenizer that drops white space and case. Each
     document ends with ``end_id``; null and empty texts have that id alone. Null ids
     come first and rows that repeat an id follow each other; a much repeated id is
     spread over tasks by its texts. Other columns of ``docs`` are not read. An empty
@@ -140,7 +141,8 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id
         size = 0
         for batch in batches:
             texts = batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts)):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
+                ids = tokenizer.encode(text)
                 doc_ids.append(doc_id)
                 packed.append(ids + end)
                 size += len(ids) // 4 + 1
