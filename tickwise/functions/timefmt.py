@@ -31,12 +31,13 @@ def leading_date(text: Column) -> Column:
 def parse_instant(text: Column, tz: str = LOCAL_TZ) -> Column:
     """Read an ISO-8601 instant; a text without offset is wall-clock time in ``tz``.
 
-    Unreadable or null text gives null; nothing raises.
+    Unreadable or null text, and a time without a date, give null; nothing raises.
     """
     with_zone = text.try_cast("timestamp")
     # read the wall clock as if it were UTC, then shift it from ``tz`` to UTC
     wall_as_utc = F.concat(text, F.lit("Z")).try_cast("timestamp")
-    return F.when(text.rlike(_ZONE_SUFFIX), with_zone).otherwise(F.to_utc_timestamp(wall_as_utc, tz))
+    instant = F.when(text.rlike(_ZONE_SUFFIX), with_zone).otherwise(F.to_utc_timestamp(wall_as_utc, tz))
+    return F.when(text.rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"), instant)
 
 
 def local_clock(ts: Column, tz: str) -> Column:

@@ -63,31 +63,23 @@ def without_null_keys(df: DataFrame, key: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-# Above this many touched partitions the stored side is pruned by a semi join
-# instead of a literal list.
-MAX_LISTED_PARTITIONS = 10_000
-
-
 def _merge_touched(table: ParquetTable, updates: DataFrame, merge) -> None:
     """Rewrite only the partitions the updates touch with ``merge(stored, updates)``.
 
-    The updates are computed once (persisted), the touched partition values are
-    read as a short list (hours, months or buckets, not rows), and the stored
-    table is read with that list as a partition filter, so untouched partitions
-    are never scanned.
+    The updates are computed once (persisted). The stored table is read from the
+    smallest to the largest touched partition, and a semi join leaves out the
+    untouched ones between them.
     """
     part = table.layout.partition_column
+    table.finish_pending()
     updates = updates.persist()
     try:
         keyed = table.layout.with_partition(updates)
-        values = [r[0] for r in keyed.select(part).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()]
-        if not values:
+        smallest, largest = keyed.agg(F.min(part), F.max(part)).first()
+        if smallest is None:
             return
-        stored = table.read_stored()
-        if len(values) <= MAX_LISTED_PARTITIONS:
-            stored = stored.where(F.col(part).isin(values))
-        else:
-            stored = stored.join(keyed.select(part).distinct(), part, "left_semi")
+        stored = (table.read_stored().where(F.col(part).between(smallest, largest))
+                  .join(keyed.select(part).distinct(), part, "left_semi"))
         merged = merge(stored.select(*table.layout.columns), updates)
         table.overwrite_partitions(table.layout.with_partition(merged))
     finally:
@@ -137,6 +129,7 @@ def purge_before(table: ParquetTable, cutoff: datetime) -> None:
     Whole hour partitions before the cut-off are dropped; the rows kept are
     rewritten from a staged copy, so rerunning gives the same table.
     """
+    table.finish_pending()
     cut_hour = int(cutoff.timestamp() // 3600)
     kept = (table.read_stored()
             .where((F.col(table.layout.partition_column) >= F.lit(cut_hour))

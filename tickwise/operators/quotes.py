@@ -17,18 +17,24 @@ WINDOW_WIDTH = "10 seconds"
 TICK_COLUMNS = ["ticker", "ts", "open", "high", "low", "close", "volume"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input read in fewer tasks than the cluster has cores.
+def _decoded(messages: DataFrame, tz: str, keep: tuple[str, ...]) -> DataFrame:
+    """``keep``, whether the value is one JSON object, and the quote's columns; one row per message.
 
-    JSON parsing is the costly step; an input of a few large row groups would
-    otherwise parse in a few tasks. Inputs that already have enough partitions
-    (any large landed topic) and streams are left as they are, so no extra
-    shuffle is added at scale.
+    The value is read as the only element of a list, so text around an object, or a
+    second object, makes it unreadable. Parsing and the time stand inside generators,
+    which the optimizer does not push filters through: both are read once per message.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    as_list = F.from_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")), T.ArrayType(S.QUOTE))
+    only = F.transform(F.array(as_list), lambda found: F.struct(F.when(F.size(found) == 1, found[0]).alias("_q")))
+    quote = F.struct(F.col("_q").isNotNull().alias("is_quote"),
+                     F.col("_q.Ticker").alias("ticker"),
+                     parse_instant(F.col("_q.Date"), tz).alias("ts"),
+                     F.col("_q.Open").alias("open"),
+                     F.col("_q.High").alias("high"),
+                     F.col("_q.Low").alias("low"),
+                     F.col("_q.Close").alias("close"),
+                     F.col("_q.Volume").alias("volume"))
+    return messages.select(*keep, F.inline(only)).select(*keep, F.inline(F.array(quote)))
 
 
 def decode_quotes(messages: DataFrame, tz: str = LOCAL_TZ, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -37,50 +43,21 @@ def decode_quotes(messages: DataFrame, tz: str = LOCAL_TZ, keep: tuple[str, ...]
     A value that is not a JSON object gives null in every derived column; a Date
     without offset is wall-clock time in ``tz``; the token NaN stays NaN.
     """
-    q = F.from_json(F.col("value").cast("string"), S.QUOTE)
-    return (spread(messages)
-            .withColumn("_q", q)
-            .select(*keep,
-                    F.col("_q.Ticker").alias("ticker"),
-                    parse_instant(F.col("_q.Date"), tz).alias("ts"),
-                    F.col("_q.Open").alias("open"),
-                    F.col("_q.High").alias("high"),
-                    F.col("_q.Low").alias("low"),
-                    F.col("_q.Close").alias("close"),
-                    F.col("_q.Volume").alias("volume")))
+    return _decoded(messages, tz, keep).drop("is_quote")
 
 
 def ticks(messages: DataFrame, tz: str = LOCAL_TZ, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decoded quotes that can be placed in a window: non-null time and ticker.
-
-    The JSON is parsed, and the time read, inside generators, which the
-    optimizer does not push filters through: each message is parsed once and its
-    time read once (a filter on derived fields would otherwise recompute them for
-    every field it tests and again for the output).
-    """
-    parsed = spread(messages).select(*keep, F.inline(F.array(F.from_json(F.col("value").cast("string"), S.QUOTE))))
-    tick = F.struct(F.col("Ticker").alias("ticker"),
-                    parse_instant(F.col("Date"), tz).alias("ts"),
-                    F.col("Open").alias("open"),
-                    F.col("High").alias("high"),
-                    F.col("Low").alias("low"),
-                    F.col("Close").alias("close"),
-                    F.col("Volume").alias("volume"))
-    return (parsed.select(*keep, F.inline(F.array(tick)))
-            .where(F.col("ts").isNotNull() & F.col("ticker").isNotNull()))
+    """Decoded quotes that can be placed in a window: non-null time and ticker."""
+    return decode_quotes(messages, tz, keep).where(F.col("ts").isNotNull() & F.col("ticker").isNotNull())
 
 
 def decode_rejects(messages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Messages that cannot become ticks, with reason unparseable, bad_time or no_ticker."""
-    value = F.col("value").cast("string")
-    checked = T.StructType(S.QUOTE.fields + [T.StructField("_corrupt", T.StringType())])
-    q = F.from_json(value, checked, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    is_object = F.ltrim(value).startswith("{") & F.col("_q").isNotNull() & F.col("_q._corrupt").isNull()
-    reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("unparseable"))
-              .when(parse_instant(F.col("_q.Date"), tz).isNull(), F.lit("bad_time"))
-              .when(F.col("_q.Ticker").isNull(), F.lit("no_ticker")))
-    return (spread(messages).withColumn("_q", q)
-            .select("partition", "offset", value.alias("value"), reason.alias("reason"))
+    reason = (F.when(~F.col("is_quote"), F.lit("unparseable"))
+              .when(F.col("ts").isNull(), F.lit("bad_time"))
+              .when(F.col("ticker").isNull(), F.lit("no_ticker")))
+    return (_decoded(messages, tz, ("partition", "offset", "value"))
+            .select("partition", "offset", F.col("value").cast("string").alias("value"), reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

@@ -59,7 +59,7 @@ def _normalized_columns():
 
 
 def _has_ticker(c):
-    return c.isNotNull() & (F.trim(c) != F.lit(""))
+    return c.isNotNull() & c.rlike(r"\S")
 
 
 def vendor_bars_dedup(vendor: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def quote_encode(valid: DataFrame, now: datetime, tz: str = LOCAL_TZ) -> DataFra
     as the bare token NaN, so price fields are unquoted after serializing.
     """
     p = quote_payload(valid, now, tz)
-    text = F.to_json(F.struct(*p.columns))
+    text = F.to_json(F.struct(*p.columns), {"ignoreNullFields": "false"})
     bare = F.regexp_replace(text, r'"(Open|High|Low|Close)":"(NaN|Infinity|-Infinity)"', '"$1":$2')
     return p.select("Ticker", bare.alias("value"))
 
@@ -151,9 +151,10 @@ def bars_wide_to_long(wide: DataFrame, ticker: str | None = None) -> DataFrame:
         if ticker is None:
             raise ValueError("a flat frame needs the ticker it belongs to")
         return wide.select("Date", "Open", "High", "Low", "Close", "Volume", F.lit(ticker).alias("Ticker"))
-    quoted = [F.col("`" + c.replace("`", "``") + "`") for c in struct_cols]
-    cast = wide.select("Date", *[q.cast(S.BAR_STRUCT).alias(c) for q, c in zip(quoted, struct_cols)])
-    long = cast.unpivot("Date", [F.col("`" + c.replace("`", "``") + "`") for c in struct_cols], "Ticker", "bar")
+    by_place = wide.toDF(*[f"c{i}" for i in range(len(wide.columns))])  # tickers may differ in case only
+    bars = [F.struct(F.lit(f.name).alias("Ticker"), F.col(f"c{i}").cast(S.BAR_STRUCT).alias("bar"))
+            for i, f in enumerate(wide.schema.fields) if isinstance(f.dataType, T.StructType)]
+    long = by_place.select(F.col(f"c{wide.columns.index('Date')}").alias("Date"), F.inline(F.array(*bars)))
     return (long.where(F.col("bar").isNotNull())
             .select("Date", "bar.Open", "bar.High", "bar.Low", "bar.Close", "bar.Volume", "Ticker"))
 

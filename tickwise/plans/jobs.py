@@ -69,11 +69,12 @@ def local_end_time(day: date, end: time = time(21, 0), tz: str = LOCAL_TZ) -> da
 
 def intraday_consumer_job(spark: SparkSession, topic: Topic, table: ParquetTable, run: StreamRun,
                           tz: str = LOCAL_TZ, max_records: int = MAX_RECORDS_PER_TRIGGER,
-                          stop_at: datetime | None = None, clock=None, stop_when_idle: bool = True,
+                          stop_at: datetime | None = None, clock=None, stop_when_idle: bool = False,
                           name: str = "intraday_bars", interval: str = "25 seconds") -> None:
     """Stream the topic into the intraday table. With ``stop_at`` the query keeps
-    running (one trigger per ``interval``) until that instant; otherwise it
-    drains the topic and stops."""
+    running (one trigger per ``interval``) until that instant, or only until the
+    topic holds nothing new if ``stop_when_idle``; otherwise it drains the topic
+    and stops."""
     if stop_at is None:
         for q in start_intraday_stream(spark, topic, table, run, tz, max_records, name):
             q.awaitTermination()
@@ -86,11 +87,12 @@ def intraday_consumer_job(spark: SparkSession, topic: Topic, table: ParquetTable
 
 
 def intraday_job(spark: SparkSession, symbol_list: DataFrame, vendor: DataFrame, topic: Topic, table: ParquetTable,
-                 run: StreamRun, now: datetime, rejects: str, tz: str = LOCAL_TZ) -> None:
+                 run: StreamRun, now: datetime, rejects: str, tz: str = LOCAL_TZ,
+                 stop_at: datetime | None = None, clock=None) -> None:
     """Producer, then consumer: publish this round's quotes and stream the topic
-    into the intraday table."""
+    into the intraday table, until ``stop_at`` if it is given."""
     quote_producer_job(symbol_list, vendor, topic, now, rejects, tz)
-    intraday_consumer_job(spark, topic, table, run, tz)
+    intraday_consumer_job(spark, topic, table, run, tz, stop_at=stop_at, clock=clock)
 
 
 def forecast_job(symbol_list: DataFrame, history: DataFrame, target: ParquetTable,

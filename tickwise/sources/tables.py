@@ -132,6 +132,7 @@ class ParquetTable:
 
     def create(self, rows: DataFrame) -> ParquetTable:
         """Write the table from scratch (replacing any earlier content at the path)."""
+        self.finish_pending()
         (self._balanced(self.layout.with_partition(rows))
          .write.mode("overwrite").partitionBy(self.layout.partition_column).parquet(self.path))
         return self
@@ -139,20 +140,32 @@ class ParquetTable:
     def overwrite_partitions(self, rows_with_partition: DataFrame) -> None:
         """Swap in the partitions present in ``rows_with_partition``; others stay.
 
-        The rows may be derived from this table. A dynamic partition overwrite
-        writes its files to a job staging folder and replaces the written
-        partitions only when the job commits, after every task (and any retried
-        stage) has finished reading the stored files, so no copy is needed and a
-        failed job leaves the table as it was.
+        The rows may be derived from this table. They are first written whole to a
+        pending table beside this one, so a job that stops while partitions are being
+        swapped loses nothing: ``finish_pending`` swaps them again. Until then a reader
+        may miss a partition.
         """
         part = self.layout.partition_column
-        cols = self.layout.columns + [part]
-        (self._balanced(rows_with_partition.select(*cols))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(self.path))
+        (self._balanced(rows_with_partition.select(*self.layout.columns, part))
+         .write.mode("overwrite").partitionBy(part).parquet(self._pending))
+        self.finish_pending()
+
+    @property
+    def _pending(self) -> str:
+        return f"{self.path}_pending"
+
+    def finish_pending(self) -> None:
+        """Swap in the partitions that a merge wrote in full; run before each merge."""
+        if not path_exists(self.spark, f"{self._pending}/_SUCCESS"):
+            return
+        schema, part = self.layout.stored_schema(), self.layout.partition_column
+        (self._balanced(self.spark.read.schema(schema).parquet(self._pending))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path))
+        self.spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(part).parquet(self._pending)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole content with ``rows`` (which may be derived from this table)."""
+        self.finish_pending()
         stage = f"{self.path}_staging/{uuid.uuid4().hex}"
         part = self.layout.partition_column
         self._balanced(self.layout.with_partition(rows)).write.mode("overwrite").partitionBy(part).parquet(stage)
@@ -162,6 +175,7 @@ class ParquetTable:
 
     def truncate(self) -> None:
         """Remove every row, keeping the table and its schema."""
+        self.finish_pending()
         empty = self.spark.createDataFrame([], self.layout.stored_schema())
         empty.write.mode("overwrite").partitionBy(self.layout.partition_column).parquet(self.path)
 
