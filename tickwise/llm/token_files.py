@@ -18,6 +18,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,10 +29,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickwise.functions.shipping import ship_package_by_value
+from tickwise.llm.hashing import slices
 
 BLOCK = 4096
 SHARE_PACKED = 95
 SEGMENT = 1 << 20
+BYTES_AT_ONCE = 1 << 22
 CACHED_WORDS = 500_000
 HEADER = "<IBH"
 HEADER_SIZE = struct.calcsize(HEADER)
@@ -99,15 +102,15 @@ class WordTokenizer:
         self.library.no_padding()
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        """Packed little-endian ids of a text."""
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Packed little-endian ids of every text."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        words = (text if b"<|" in text else text.lower()).split()
-        new = list({w for w in words if w not in self.known})
+        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        new = list({w for of_text in words for w in of_text}.difference(self.known))
         encoded = self.library.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return b"".join(map(self.known.__getitem__, words))
+        return [b"".join(map(self.known.__getitem__, of_text)) for of_text in words]
 
 
 def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id",
@@ -141,8 +144,9 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id
         size = 0
         for batch in batches:
             texts = batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
-                ids = tokenizer.encode(text)
+            runs = slices(np.cumsum([0, *map(len, texts)]), BYTES_AT_ONCE)
+            encoded = chain.from_iterable(tokenizer.encode(texts[first:last]) for first, last in runs)
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 doc_ids.append(doc_id)
                 packed.append(ids + end)
                 size += len(ids) // 4 + 1
