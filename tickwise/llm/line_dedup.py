@@ -50,7 +50,8 @@ def last_start(code: Column) -> Column:
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """``(line_id, v0 .. v15)`` for every distinct line.
+    """``(line_id, weight, v0 .. v15)`` for every distinct line; among lines of one length,
+    ``weight`` grows with the number of occurrences.
 
     Lines are cut in UTF-16, so that a shingle is a slice found without scanning.
     Each generated row hashes a few neighbouring shingles; a line shorter than a
@@ -67,17 +68,20 @@ def signatures(lines: DataFrame) -> DataFrame:
     for v in range(VALUES):
         permutation = F.lit(rng.getrandbits(31))
         minima.append(F.min(F.least(*[F.col(f"h{i}").bitwiseXOR(permutation) for i in range(AT_ONCE)])).alias(f"v{v}"))
-    return starts.select("line_id", *hashes).groupBy("line_id").agg(*minima)
+    return starts.select("line_id", *hashes).groupBy("line_id").agg(F.count("*").alias("weight"), *minima)
 
 
 def band_members(signed: DataFrame) -> DataFrame:
-    """``(band, line_id, low, high)`` for the bands that two lines or more share, with
-    the smallest and largest line id of the band."""
+    """``(band, line_id, centre, edge)`` for the bands that two lines or more share.
+
+    The centre is the most frequent line of the band, from which variants mostly
+    derive; the edge is the least frequent one.
+    """
     keys = [F.xxhash64(F.lit(i), *[F.col(f"v{p}") for p in band]) for i, band in enumerate(bands())]
-    keyed = signed.select("line_id", F.explode(F.array(*keys)).alias("band"))
-    same_band = Window.partitionBy("band")
-    return keyed.select("band", "line_id", F.min("line_id").over(same_band).alias("low"),
-                        F.max("line_id").over(same_band).alias("high")).where("low < high")
+    keyed = signed.select("line_id", "weight", F.explode(F.array(*keys)).alias("band"))
+    same_band, ranked = Window.partitionBy("band"), F.struct("weight", "line_id")
+    return keyed.select("band", "line_id", F.max(ranked).over(same_band).getField("line_id").alias("centre"),
+                        F.min(ranked).over(same_band).getField("line_id").alias("edge")).where("centre <> edge")
 
 
 def shingle_hashes(code: Column) -> Column:
@@ -100,36 +104,36 @@ def distances(pairs: DataFrame, codes: DataFrame) -> DataFrame:
 def similar_lines(lines: DataFrame, similarity: float, staging: Staging) -> DataFrame:
     """``(node, component)`` of every line that is linked to another.
 
-    Every line is first measured against the two ends of its bands, which joins most
-    of a large group of variants. A second pass takes the pairs of a band that are not
-    connected yet. Jaccard distance obeys the triangle inequality, so two lines whose
-    distances to an end differ by more than the allowed distance cannot be linked and
-    are not compared.
+    Every line is first measured against the centre and the edge of its bands, which
+    joins most of a large group of variants. A second pass takes the pairs of a band
+    that are not connected yet. Jaccard distance obeys the triangle inequality, so two
+    lines whose distances to a third differ by more than the allowed distance cannot be
+    linked and are not compared.
     """
     allowed = 1 - similarity + 1e-9
     members = staging.table(band_members(signatures(lines)))
     codes = staging.table(lines.select("line_id", "line")
                           .join(members.select("line_id").distinct(), "line_id", "left_semi")
                           .groupBy("line_id").agg(F.encode(F.max("line"), "UTF-16BE").alias("code")))
-    ends = (members.select(F.col("low").alias("a"), F.col("line_id").alias("b"))
-            .unionByName(members.select(F.col("line_id").alias("a"), F.col("high").alias("b")))
-            .where("a < b").distinct())
+
+    def pair_with(end: str) -> list[Column]:
+        return [F.least("line_id", end).alias("a"), F.greatest("line_id", end).alias("b")]
+
+    ends = members.select(*pair_with("centre")).unionByName(members.select(*pair_with("edge"))).where("a < b").distinct()
     measured = staging.table(distances(ends, codes))
     links = measured.where(F.col("distance") <= allowed).select("a", "b")
     components = connected_components(links, staging).withColumnRenamed("node", "line_id")
 
-    to_low = measured.select(F.col("a").alias("low"), F.col("b").alias("line_id"), F.col("distance").alias("from_low"))
-    to_high = measured.select(F.col("b").alias("high"), F.col("a").alias("line_id"), F.col("distance").alias("from_high"))
-    placed = staging.table(members.join(components, "line_id", "left").join(to_low, ["low", "line_id"], "left")
-                           .join(to_high, ["high", "line_id"], "left")
-                           .select("band", "line_id", F.coalesce("component", "line_id").alias("component"),
-                                   F.coalesce("from_low", F.lit(0.0)).alias("from_low"),
-                                   F.coalesce("from_high", F.lit(0.0)).alias("from_high")))
+    placed = members.join(components, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
+    for end in ("centre", "edge"):
+        placed = (placed.select("*", *pair_with(end)).join(measured, ["a", "b"], "left").drop("a", "b")
+                  .withColumn(f"from_{end}", F.coalesce("distance", F.lit(0.0))).drop("distance"))
+    placed = staging.table(placed.select("band", "line_id", "component", "from_centre", "from_edge"))
     x, y = placed.alias("x"), placed.alias("y")
     apart = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.line_id") < F.col("y.line_id"))
                    & (F.col("x.component") != F.col("y.component"))
-                   & (F.abs(F.col("x.from_low") - F.col("y.from_low")) <= allowed)
-                   & (F.abs(F.col("x.from_high") - F.col("y.from_high")) <= allowed))
+                   & (F.abs(F.col("x.from_centre") - F.col("y.from_centre")) <= allowed)
+                   & (F.abs(F.col("x.from_edge") - F.col("y.from_edge")) <= allowed))
     rest = apart.select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")).distinct()
     more = distances(rest.join(ends, ["a", "b"], "left_anti"), codes).where(F.col("distance") <= allowed)
     return connected_components(links.unionByName(more.select("a", "b")), staging)
