@@ -118,7 +118,7 @@ def bar_update_log(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> DataFr
     out = new_run_folder(spark, "bar_update_log") + "/log"
     log = Q.bar_update_log(_t(spark, root, "quote_messages"), tz).drop("timestamp")
     append_rows(log.withColumn("batch_id", F.lit(0)), out, ["batch_id"])
-    return spark.read.schema(log.schema).parquet(out)
+    return spark.read.schema(log.schema).parquet(out).select(*log.columns)
 
 
 def price_change_feed(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> DataFrame:
