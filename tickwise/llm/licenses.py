@@ -3,7 +3,7 @@
 A passage is a document, a paragraph, a line or a sentence. It is compared with
 licence templates by the Dice coefficient of their sets of word bigrams. Two sets can
 reach the wanted coefficient only if their sizes are close, so most templates are
-left out by size alone.
+left out by size alone. A line with an SPDX licence identifier names its licences itself.
 """
 
 from __future__ import annotations
@@ -17,37 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.shipping import ship_package_by_value
+from tickwise.llm.license_templates import all_templates
 
-#: Notices and short licence texts by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0",
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
-        "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-        "conditions:",
-    ],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
-    "MPL-2.0": ["This work is subject to the terms of the Mozilla Public License, version 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-}
+#: Notices, file headers and licence texts by SPDX identifier.
+TEMPLATES = all_templates()
 
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?:;])[ \t]+")
+SPDX_LINE = re.compile(r"SPDX-License-Identifier:(.*)", re.IGNORECASE)
+SPDX_NAME = re.compile(r"[a-z0-9][a-z0-9.-]*[a-z0-9]")
 
 FOUND = "array<struct<license: string, similarity: double, line: int>>"
 
@@ -61,6 +39,12 @@ def normalised(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+def spdx_names(line: str) -> list[str]:
+    """Lower-case licence identifiers that follow the SPDX tag in a line, without "only" and "or later"."""
+    return [name.removesuffix("-only").removesuffix("-or-later")
+            for expression in SPDX_LINE.findall(line) for name in SPDX_NAME.findall(expression.lower())]
+
+
 class Templates:
     """Templates in order of size, for lookups by size bounds."""
 
@@ -69,6 +53,7 @@ class Templates:
         self.sets = sorted(sets, key=lambda s: (len(s[0]), s[1]))
         self.sizes = [len(s) for s, _ in self.sets]
         self.known = set().union(*(s for s, _ in self.sets))
+        self.names = {name.lower(): name for name in texts}
         self.similarity = similarity
         self.ratio = similarity / (2 - similarity)  # the smaller set has this share of the larger one at least
 
@@ -89,11 +74,13 @@ class Templates:
         """``(license, similarity, line)`` for each licence found: its best passage, the first of equals."""
         found: dict[str, tuple[float, int]] = {}
 
-        def look(words: list[str], line: int) -> None:
-            match = self.best(words)
+        def note(match: tuple[float, str] | None, line: int) -> None:
             if match and (-match[0], line) < (-found.get(match[1], (0.0, 0))[0], found.get(match[1], (0.0, 0))[1]):
                 found[match[1]] = (match[0], line)
 
+        def look(words: list[str], line: int) -> None:
+            note(self.best(words), line)
+
         paragraph: list[str] = []
         whole: list[str] = []
         begin = 0
@@ -108,6 +95,9 @@ class Templates:
                 for sentence in sentences:
                     look(sentence, number)
             look(words, number)
+            for name in spdx_names(line):
+                if name in self.names:
+                    note((1.0, self.names[name]), number)
             paragraph += words
             whole += words
         look(paragraph, begin)
