@@ -63,7 +63,7 @@ def names(found):
     return [name for name, _, _ in found]
 
 
-@pytest.mark.parametrize("name", TEMPLATES)
+@pytest.mark.parametrize("name", HEADERS)
 def test_header_and_whole_text(templates, name):
     text = license_texts()[name]
     assert names(templates.scan(f"import os\n\n{HEADERS[name]}\n\nprint(os.name)")) == [name]
@@ -73,3 +73,22 @@ def test_header_and_whole_text(templates, name):
 def test_spdx_lines_name_every_licence(templates):
     assert templates.scan("x = 1\n// SPDX-License-Identifier: (MIT OR GPL-2.0-or-later)") == [("GPL-2.0", 1.0, 1), ("MIT", 1.0, 1)]
     assert templates.scan("/* SPDX-License-Identifier: Zlib */") == []
+
+
+def test_sentence_over_a_line_break_between_others(templates):
+    text = ("Notes\n\nThe tables were made by hand over many years. This work is licensed under the GNU\n"
+            "General Public License, version 3. Please send\ncorrections to the authors of the tables.")
+    assert templates.scan(text) == [("GPL-3.0", 1.0, 2)]
+    header = text.replace("\n", "\n# ").replace("years. This", "years.\n# This")
+    assert templates.scan(header) == [("GPL-3.0", 1.0, 3)]
+
+
+def test_older_header_on_one_line_keeps_its_version(templates):
+    text = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+            "option) any later version.")
+    assert names(templates.scan(text)) == ["GPL-2.0"]
+
+
+def test_notice_without_full_stop_before_another_line(templates):
+    assert names(templates.scan("See below. Licensed under the MIT License\nand other things to read")) == ["MIT"]

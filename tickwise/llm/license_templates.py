@@ -64,6 +64,9 @@ GNU = {
     "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
 }
 
+#: Name of the wording that does not tell which licence is meant.
+UNNAMED = ""
+
 #: What the Creative Commons licences of version 4.0 are called.
 CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -75,9 +78,13 @@ CREATIVE_COMMONS = {
 }
 
 
+def gnu_terms(kind: str) -> str:
+    return f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License"
+
+
 def gnu_notices(kind: str, version: str, date: str) -> list[str]:
     name = f"GNU {kind} Public License"
-    terms = f"This program is free software: you can redistribute it and/or modify it under the terms of the {name}"
+    terms = gnu_terms(kind)
     header = (f"{terms} as published by the Free Software Foundation, either version {version} of the License, or (at your "
               "option) any later version.")
     return [
@@ -111,4 +118,5 @@ def all_templates() -> dict[str, list[str]]:
     notices = (NOTICES | {name: gnu_notices(*of) for name, of in GNU.items()}
                | {f"CC-{code}-4.0": creative_commons_notices(code, name) for code, name in CREATIVE_COMMONS.items()})
     texts = license_texts()
-    return {name: [*of_name, texts[name]] for name, of_name in notices.items()}
+    no_version = [f"{gnu_terms(kind)} as published by the Free Software Foundation" for kind, _, _ in GNU.values()]
+    return {name: [*of_name, texts[name]] for name, of_name in notices.items()} | {UNNAMED: no_version}

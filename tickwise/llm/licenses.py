@@ -1,6 +1,7 @@
 """Licence texts and notices inside documents.
 
-A passage is a document, a paragraph, a line or a sentence. It is compared with
+A passage is a document, a paragraph, a line or a sentence, which may run over several
+lines of its paragraph. It is compared with
 licence templates by the Dice coefficient of their sets of word bigrams. Two sets can
 reach the wanted coefficient only if their sizes are close, so most templates are
 left out by size alone. A line with an SPDX licence identifier names its licences itself.
@@ -11,19 +12,20 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.shipping import ship_package_by_value
-from tickwise.llm.license_templates import all_templates
+from tickwise.llm.license_templates import UNNAMED, all_templates
 
 #: Notices, file headers and licence texts by SPDX identifier.
 TEMPLATES = all_templates()
 
 WORD = re.compile(r"\w+")
-SENTENCE_END = re.compile(r"(?<=[.!?:;])[ \t]+")
+SENTENCE_END = re.compile(r"(?<=[.!?:;])(?:[ \t\r]+|$)")
 SPDX_LINE = re.compile(r"SPDX-License-Identifier:(.*)", re.IGNORECASE)
 SPDX_NAME = re.compile(r"[a-z0-9][a-z0-9.-]*[a-z0-9]")
 
@@ -45,6 +47,21 @@ def spdx_names(line: str) -> list[str]:
             for expression in SPDX_LINE.findall(line) for name in SPDX_NAME.findall(expression.lower())]
 
 
+def paragraphs(text: str) -> Iterator[tuple[int, list[str]]]:
+    """``(number of the first line, lines)`` of every run of lines with words."""
+    for has_words, run in groupby(enumerate(text.split("\n")), lambda line: WORD.search(line[1]) is not None):
+        if has_words:
+            numbers, lines = zip(*run)
+            yield numbers[0], list(lines)
+
+
+def line_sentences(line: str) -> list[tuple[list[str], bool]]:
+    """The words of each sentence or part of one in a line, and whether the sentence ends there."""
+    *ended, rest = SENTENCE_END.split(line)
+    parts = [(normalised(part), True) for part in ended]
+    return parts + [(normalised(rest), False)] if rest else parts
+
+
 class Templates:
     """Templates in order of size, for lookups by size bounds."""
 
@@ -75,32 +92,39 @@ class Templates:
         found: dict[str, tuple[float, int]] = {}
 
         def note(match: tuple[float, str] | None, line: int) -> None:
-            if match and (-match[0], line) < (-found.get(match[1], (0.0, 0))[0], found.get(match[1], (0.0, 0))[1]):
+            if match and match[1] != UNNAMED and (-match[0], line) < (-found.get(match[1], (0.0, 0))[0], found.get(match[1], (0.0, 0))[1]):
                 found[match[1]] = (match[0], line)
 
         def look(words: list[str], line: int) -> None:
             note(self.best(words), line)
 
-        paragraph: list[str] = []
         whole: list[str] = []
-        begin = 0
-        for number, line in enumerate(text.split("\n")):
-            sentences = [normalised(s) for s in SENTENCE_END.split(line)]
-            words = [w for s in sentences for w in s]
-            if not words:
-                look(paragraph, begin)
-                paragraph, begin = [], number + 1
-                continue
-            if len(sentences) > 1:
-                for sentence in sentences:
-                    look(sentence, number)
-            look(words, number)
-            for name in spdx_names(line):
-                if name in self.names:
-                    note((1.0, self.names[name]), number)
-            paragraph += words
-            whole += words
-        look(paragraph, begin)
+        for begin, lines in paragraphs(text):
+            paragraph: list[str] = []
+            sentence: list[str] = []
+            start = begin
+            for number, line in enumerate(lines, begin):
+                words: list[str] = []
+                parts = line_sentences(line)
+                for part, ends in parts:
+                    if not sentence:
+                        start = number
+                    words += part
+                    sentence += part
+                    if len(parts) > 1:
+                        look(part, number)
+                    if ends:
+                        if start < number:
+                            look(sentence, start)
+                        sentence = []
+                look(words, number)
+                for name in spdx_names(line):
+                    if name in self.names:
+                        note((1.0, self.names[name]), number)
+                paragraph += words
+            look(sentence, start)
+            look(paragraph, begin)
+            whole += paragraph
         look(whole, 0)
         return [(name, *found[name]) for name in sorted(found)]
 
@@ -126,7 +150,8 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """The licences that every document names or contains.
 
     Returns one row per input row: ``(<id_column>, licenses)``, sorted by licence name.
-    ``templates`` maps names to texts, of two words or more. Null and empty texts, and
+    ``templates`` maps names to texts, of two words or more; a passage that is most
+    similar to a text under the empty name does not count. Null and empty texts, and
     texts that match no template, have an empty list. Other columns of ``docs`` are
     not read.
     """
