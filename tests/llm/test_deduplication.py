@@ -50,6 +50,13 @@ def test_one_of_each_group_of_lines_stays(spark):
     assert [kept[i].text for i in range(6)] == [texts[0], f"{c}\n", "", None, "", ""] and kept[0].line == "x"
 
 
+def test_lines_that_differ_in_one_word_are_linked(spark):
+    line = "The harbour office opens at nine and sells maps, tide tables and permits for the northern bays."
+    texts = [line, line.replace("maps", "rope"), line.replace("nine and sells maps", "noon but lends rope")]
+    got = {r.doc_id: r.removed for r in line_dedup.repeated_lines(documents(spark, texts)).collect()}
+    assert got == {0: [], 1: [0], 2: []}
+
+
 @pytest.mark.parametrize("operator", [simhash.near_duplicates, line_dedup.repeated_lines])
 def test_odd_and_missing_rows(spark, operator):
     assert operator(documents(spark, [])).count() == 0

@@ -1,6 +1,6 @@
 """Near-duplicate lines across a corpus by MinHash, with built-in functions only.
 
-A line is the set of its 9-character shingles. Its signature holds 16 minima of the
+A line is the set of its 5-character shingles. Its signature holds 16 minima of the
 shingle hashes, each under another exclusive-or permutation. Sixteen values are the
 points of the affine plane of order 4, whose 20 lines of 4 points are the bands: two
 bands share one value at most, and two signatures that differ in up to 6 values still
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickwise.llm.components import connected_components
 from tickwise.llm.staging import Staging
 
-SHINGLE = 9
+SHINGLE = 5
 VALUES = 16
 AT_ONCE = 4
 
