@@ -28,9 +28,17 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every near-duplicate group, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """One document of every near-duplicate group, the one with the smallest id.
+
+    Ids may be null or repeated, so every row gets a number of its own, which is written
+    down to stay the same. Rows with an id come before those without.
+    """
+    numbered = Staging(spark, "distinct_documents").table(
+        docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")))
+    place = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row")
+    groups = simhash.near_duplicates(numbered.select(place.alias("place"), "doc.text"), id_column="place")
+    kept = groups.where("place.row = component_id.row").select("place.row")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def training_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,3 +15,11 @@ def test_stages_drop_bad_and_repeated_documents(spark):
     batches = corpus_pipeline.run(spark, root)
     assert sorted(r.doc_id for r in batches.collect()) == list(range(121))
     assert batches.where("doc_id = 120").first().length == 31  # its repeated line is gone
+
+
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d, e = sentences(24, 5, words=600)
+    rows = [(None, a), (None, b), (4, c), (4, c), (None, c), (5, d), (6, d + " end"), (6, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, None), (b, None), (c, 4), (d, 5), (e, 6)])
