@@ -21,6 +21,14 @@ def test_classifier_without_labels(spark):
     assert quality.train(labelled)[1] == 0
 
 
+def test_copies_do_not_crowd_out_labelled_texts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit", lambda texts, labels: sorted(texts))
+    others = sentences(14, 20)
+    for copied in sentences(15, 5):
+        labelled = documents(spark, [copied] * 200 + others).withColumn("label", F.lit(1))
+        assert quality.train(labelled, max_texts=21) == sorted([copied, *others])
+
+
 def test_boundaries_have_the_least_padding():
     rng = np.random.default_rng(11)
     lengths = np.unique(rng.integers(1, 90, 12))

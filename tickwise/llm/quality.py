@@ -114,12 +114,15 @@ def fit(texts: list[str | None], labels: list[int], seed: int = 4) -> tuple[np.n
 
 def train(labelled: DataFrame, text_column: str = "text", label_column: str = "label",
           max_texts: int = 6000) -> tuple[np.ndarray, float]:
-    """Fit to at most ``max_texts`` labelled rows, the ones whose hash is smallest.
+    """Fit to at most ``max_texts`` labelled texts, the ones whose hash is smallest.
 
+    A text that is repeated with the same label counts once, so it cannot crowd out others.
     Labels are 0 or 1; rows with another or null label are left out.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-    drawn = rows.where("label in (0, 1)").orderBy(F.xxhash64("text", "label")).limit(max_texts).collect()
+    keyed = rows.where("label in (0, 1)").withColumn("key", F.xxhash64("text", "label"))
+    last = keyed.select("key").distinct().orderBy("key").limit(max_texts).agg(F.max("key")).first()[0]
+    drawn = keyed.where(F.col("key") <= F.lit(last).cast("long")).distinct().orderBy("key").collect()
     return fit([r.text for r in drawn], [r.label for r in drawn])
 
 
