@@ -41,6 +41,11 @@ def test_boundaries_have_the_least_padding():
     assert padding(packing.best_boundaries(lengths, counts, lengths * counts, 4)) == best
 
 
+def test_long_documents_are_told_apart_by_one_token(spark):
+    rows = packing.batches(documents(spark, ["x"] * 20), 1000 + F.col("doc_id") % 2, buckets=2).collect()
+    assert len(rows) == 20 and all(r.padded_length == r.length for r in rows)
+
+
 def test_batches_keep_the_budget(spark):
     texts = ODD + sentences(12, 200, words=20) + sentences(13, 50, words=90)
     rows = packing.batches(documents(spark, texts), packing.word_count(F.col("text")), buckets=4, token_budget=1000).collect()

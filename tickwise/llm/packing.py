@@ -14,40 +14,48 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.staging import Staging
 
-#: Histogram bins for each doubling of the length; shorter lengths than this are exact.
-BINS_PER_DOUBLING = 64
-
 
 def word_count(text: Column) -> Column:
     """Words between ASCII white space, and one end token; null counts as empty."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long") + 1
 
 
-def length_bin(length: Column) -> Column:
-    """Number of a histogram bin; bins follow each other in order of length."""
-    doubling = F.greatest(F.floor(F.log2(F.greatest(length, F.lit(1)))) - int(np.log2(BINS_PER_DOUBLING)), F.lit(0))
-    return (doubling * BINS_PER_DOUBLING + F.floor(length / F.pow(F.lit(2.0), doubling))).cast("long")
-
-
 def best_boundaries(longest: np.ndarray, counts: np.ndarray, totals: np.ndarray, buckets: int) -> list[int]:
-    """Lengths that documents are padded to, ascending, given bins in order of length.
+    """Lengths that documents are padded to, ascending, given groups of documents in order of length.
 
-    ``longest``, ``counts`` and ``totals`` are each bin's largest length, number of
+    ``longest``, ``counts`` and ``totals`` are each group's largest length, number of
     documents and sum of lengths. The result has ``buckets`` entries at most.
+
+    A bucket from ``start`` to a length costs ``fixed[start] - documents[start] * length``,
+    apart from a term that all starts share: a straight line for each start. Only the
+    lines that are lowest somewhere are kept, so the time grows with the number of groups.
     """
     n = len(longest)
-    documents, tokens = np.concatenate(([0], np.cumsum(counts))), np.concatenate(([0], np.cumsum(totals)))
-    least = np.full(n + 1, np.inf)
-    least[0] = 0
+    lengths = longest.tolist()
+    documents, tokens = [0, *np.cumsum(counts).tolist()], [0, *np.cumsum(totals).tolist()]
+    least: list[int | None] = [0] + [None] * n
     choices = []
     for _ in range(min(buckets, n)):
-        reached, choice = np.full(n + 1, np.inf), np.zeros(n + 1, int)
-        reached[0] = 0
+        fixed = [None if c is None else c + t for c, t in zip(least, tokens)]
+        reached, choice = [0] * (n + 1), [0] * (n + 1)
+        lowest: list[int] = []
+        first = 0
         for end in range(1, n + 1):
-            padding = longest[end - 1] * (documents[end] - documents[:end]) - (tokens[end] - tokens[:end])
-            cost = least[:end] + padding
-            choice[end] = np.argmin(cost)
-            reached[end] = cost[choice[end]]
+            new = end - 1
+            if fixed[new] is not None:
+                while len(lowest) - first >= 2:
+                    a, b = lowest[-2:]
+                    if ((fixed[new] - fixed[a]) * (documents[b] - documents[a])
+                            > (fixed[b] - fixed[a]) * (documents[new] - documents[a])):
+                        break
+                    lowest.pop()
+                lowest.append(new)
+            length = lengths[end - 1]
+            while len(lowest) - first >= 2 and (fixed[lowest[first + 1]] - documents[lowest[first + 1]] * length
+                                                < fixed[lowest[first]] - documents[lowest[first]] * length):
+                first += 1
+            start = choice[end] = lowest[first]
+            reached[end] = fixed[start] - tokens[end] + length * (documents[end] - documents[start])
         least = reached
         choices.append(choice)
     boundaries, end = [], n
@@ -72,10 +80,9 @@ def batches(docs: DataFrame, length: Column, id_column: str = "doc_id", buckets:
     staging = Staging(docs.sparkSession, "packing")
     measured = staging.table(docs.select(F.col(id_column).alias("id"),
                                          F.greatest(F.coalesce(length, F.lit(1)), F.lit(1)).cast("long").alias("length")))
-    histogram = (measured.groupBy(length_bin(F.col("length")).alias("bin"))
-                 .agg(F.max("length"), F.count("*"), F.sum("length")).orderBy("bin").collect())
-    columns = np.array([r[1:] for r in histogram], np.int64).reshape(-1, 3).T
-    boundaries = best_boundaries(*columns, buckets) or [1]
+    histogram = measured.groupBy("length").count().orderBy("length").collect()
+    lengths, counts = np.array(histogram, np.int64).reshape(-1, 2).T
+    boundaries = best_boundaries(lengths, counts, lengths * counts, buckets) or [1]
 
     padded = F.element_at(F.filter(F.lit(boundaries), lambda b: b >= F.col("length")), 1).cast("long")
     tie = F.xxhash64("id", F.monotonically_increasing_id())
