@@ -7,7 +7,6 @@ word becomes a Python object. Words are runs of bytes other than ASCII white spa
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +26,11 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-@lru_cache(maxsize=2)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2^64."""
+def _powers(length: int) -> np.ndarray:
+    """Powers of the base and of its inverse modulo 2^64. They are cheap, and a cache would travel to every task."""
     factors = np.ones((2, length + 1), np.uint64)
     factors[0, 1:], factors[1, 1:] = BASE, pow(BASE, -1, 1 << 64)
-    return tuple(np.cumprod(factors, axis=1, dtype=np.uint64))
+    return np.cumprod(factors, axis=1, dtype=np.uint64)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +71,7 @@ def word_hashes(data: np.ndarray, edges: np.ndarray, letters: np.ndarray = LOWER
         offset = starts[first]
         last = max(first + 1, int(np.searchsorted(ends, offset + AT_ONCE, side="right")))
         length = int(ends[last - 1] - offset)
-        powers, inverses = _powers(max(length, AT_ONCE))
+        powers, inverses = _powers(length)
         terms = (letters[data[offset:offset + length]].astype(np.uint64) + np.uint64(1)) * powers[:length]
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
         a, b = starts[first:last] - offset, ends[first:last] - offset

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import (bpe, exact_dedup, language_model, licenses, line_dedup, neighbours, packing, quality,
+from tickwise.llm import (bpe, exact_dedup, language_model, licenses, line_dedup, merkle, neighbours, packing, quality,
                           simhash, token_files)
 from tickwise.llm.staging import Staging
 
@@ -92,3 +92,22 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines that every document loses because an earlier one nearly equals them."""
     return line_dedup.repeated_lines(table(spark, root, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf, roots and proof of every document, and whether an altered copy still passes.
+
+    Half of the documents are altered for the test: their texts lose all line breaks.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.when(id_fold("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    received = merkle.field_digest(*map(F.col, columns[:-1]), altered)
+    rows = merkle.manifest(table(spark, root, "documents"), columns, keep={"received": received})
+    checked = rows.withColumn("folded", merkle.folded_root(F.col("received"), F.struct(*rows.columns)))
+
+    def digits(digest: str) -> Column:
+        return F.lower(F.hex(digest))
+
+    return checked.select("doc_id", *[digits(c).alias(c) for c in ("leaf", "subroot", "root")],
+                          F.sha2(digits("witness").cast("binary"), 256).alias("proof_sha256"),
+                          digits("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
