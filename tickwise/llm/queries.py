@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import (bpe, exact_dedup, language_model, licenses, line_dedup, merkle, neighbours, packing, quality,
-                          simhash, token_files)
+from tickwise.llm import (bpe, exact_dedup, language_model, licenses, line_dedup, merkle, minhash, neighbours,
+                          packing, quality, simhash, token_files)
 from tickwise.llm.staging import Staging
 
 
@@ -111,3 +111,8 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
     return checked.select("doc_id", *[digits(c).alias(c) for c in ("leaf", "subroot", "root")],
                           F.sha2(digits("witness").cast("binary"), 256).alias("proof_sha256"),
                           digits("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group of every document by the similarity of word pairs, and which one of it stays."""
+    return minhash.near_duplicates(table(spark, root, "documents"), shingle_words=2)
