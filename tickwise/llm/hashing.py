@@ -51,20 +51,19 @@ def slices(edges: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_hashes(data: np.ndarray, edges: np.ndarray, letters: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in order, and how many words each text has.
-
-    ``letters`` maps bytes before hashing; by default it lower-cases A-Z.
-    """
-    space = IS_SPACE[data]
+def word_spans(data: np.ndarray, edges: np.ndarray, is_gap: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all texts start and end. ``is_gap`` tells for each byte value whether it parts words."""
+    gap = is_gap[data]
     after_gap = np.ones(len(data) + 1, bool)
-    after_gap[1:] = space
+    after_gap[1:] = gap
     after_gap[edges] = True
-    word = np.append(~space, False)
-    starts = np.flatnonzero(word & after_gap)
-    before_gap = np.append(space, True)
+    before_gap = np.append(gap, True)
     before_gap[edges] = True
-    ends = np.flatnonzero(word[:-1] & before_gap[1:]) + 1
+    return np.flatnonzero(~gap & after_gap[:-1]), np.flatnonzero(~gap & before_gap[1:]) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray = LOWER) -> np.ndarray:
+    """Hashes of spans in order. ``letters`` maps bytes before hashing; by default it lower-cases A-Z."""
     hashes = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
@@ -77,4 +76,10 @@ def word_hashes(data: np.ndarray, edges: np.ndarray, letters: np.ndarray = LOWER
         a, b = starts[first:last] - offset, ends[first:last] - offset
         hashes[first:last] = (sums[b] - sums[a]) * inverses[a]
         first = last
-    return mixed(hashes), np.diff(np.searchsorted(starts, edges))
+    return mixed(hashes)
+
+
+def word_hashes(data: np.ndarray, edges: np.ndarray, letters: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and how many words each text has."""
+    starts, ends = word_spans(data, edges)
+    return span_hashes(data, starts, ends, letters), np.diff(np.searchsorted(starts, edges))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import (bpe, exact_dedup, language_model, licenses, line_dedup, merkle, minhash, neighbours,
-                          packing, quality, simhash, token_files)
+                          packing, phrases, quality, simhash, token_files)
 from tickwise.llm.staging import Staging
 
 
@@ -116,3 +116,8 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group of every document by the similarity of word pairs, and which one of it stays."""
     return minhash.near_duplicates(table(spark, root, "documents"), shingle_words=2)
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of every language whose words belong together."""
+    return phrases.collocations(table(spark, root, "documents"))
