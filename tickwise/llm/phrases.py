@@ -37,20 +37,27 @@ BLOCK_SCHEMA = "lang string, n_words long, vocabulary string, codes binary"
 def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of one language as places in the list of their distinct words; 0 parts the pieces."""
     for batch in batches:
-        langs = batch.column("lang")
-        for lang in langs.unique().to_pylist():
-            data, edges = utf8(batch.filter(pa.compute.equal(langs, lang)).column("text"))
-            for first, last in slices(edges, AT_ONCE):
-                own, bounds = data[edges[first]:edges[last]], edges[first:last + 1] - edges[first]
-                starts, ends = word_spans(own, bounds, IS_SPACE | IS_BREAK)
-                _, shown, places = np.unique(span_hashes(own, starts, ends), return_index=True, return_inverse=True)
-                words = [own[a:b].tobytes().lower() for a, b in zip(starts[shown].tolist(), ends[shown].tolist())]
-                piece = np.cumsum(IS_BREAK[own])[starts] + np.searchsorted(bounds, starts, side="right")
+        for first, last in slices(utf8(batch.column("text"))[1], AT_ONCE):
+            part = batch.slice(first, last - first)
+            langs = part.column("lang")
+            for lang in langs.unique().to_pylist():
+                data, edges = utf8(part.filter(pa.compute.equal(langs, lang)).column("text"))
+                starts, ends = word_spans(data, edges, IS_SPACE | IS_BREAK)
+                _, shown, places = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+                words = [data[a:b].tobytes().lower() for a, b in zip(starts[shown].tolist(), ends[shown].tolist())]
+                piece = np.cumsum(IS_BREAK[data], dtype=np.int32)[starts] + np.searchsorted(edges, starts, side="right")
                 codes = np.insert(places + 1, np.flatnonzero(np.diff(piece)) + 1, 0).astype("<u4")
                 yield pa.RecordBatch.from_pydict({"lang": [lang], "n_words": [len(starts)],
                                                   "vocabulary": [b"\n".join(words).decode()], "codes": [codes.tobytes()]})
 
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Blocks one at a time, so that a task holds no more than one of them outside the batch."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def in_map(candidates: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key's bit is set; ``candidates`` holds 64 bits in each value."""
     bits = keys % np.uint64(MAP_BITS)
@@ -80,27 +87,25 @@ def block_phrases(row: dict, longest: int, candidates: np.ndarray) -> Iterator[t
 def counted_keys(size: int, candidates):
     """Task function: the phrases of ``size`` words of every block as ``(key, n)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                keys, _, counts = next(islice(block_phrases(row, size, candidates.value), size - 1, None))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+        for row in rows_of(batches):
+            keys, _, counts = next(islice(block_phrases(row, size, candidates.value), size - 1, None))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
     return run
 
 
 def counted_phrases(longest: int, candidates):
     """Task function: the candidates of every block in words, as ``(lang, phrase, size, n)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words = np.array(["", *row["vocabulary"].split("\n")], object)
-                codes = np.frombuffer(row["codes"], "<u4")
-                for size, (keys, places, counts) in enumerate(block_phrases(row, longest, candidates.value), 1):
-                    wanted = in_map(candidates.value, keys)
-                    phrases = [" ".join(p) for p in words[codes[places[wanted][:, None] + np.arange(size)]]]
-                    n = len(phrases)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([row["lang"]] * n, pa.string()), pa.array(phrases, pa.string()),
-                         pa.array(np.full(n, size)), pa.array(counts[wanted])], ["lang", "phrase", "size", "n"])
+        for row in rows_of(batches):
+            words = np.array(["", *row["vocabulary"].split("\n")], object)
+            codes = np.frombuffer(row["codes"], "<u4")
+            for size, (keys, places, counts) in enumerate(block_phrases(row, longest, candidates.value), 1):
+                wanted = in_map(candidates.value, keys)
+                phrases = [" ".join(p) for p in words[codes[places[wanted][:, None] + np.arange(size)]]]
+                n = len(phrases)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["lang"]] * n, pa.string()), pa.array(phrases, pa.string()),
+                     pa.array(np.full(n, size)), pa.array(counts[wanted])], ["lang", "phrase", "size", "n"])
     return run
 
 
