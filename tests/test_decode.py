@@ -36,6 +36,15 @@ def test_decode(spark):
         assert rows[o].ticker is None and rows[o].ts is None and rows[o].close is None
 
 
+def test_text_around_an_object_makes_it_unreadable(spark):
+    quote = '{"Date": "2025-04-04T13:00:00Z", "Ticker": "A", "note": %s}'
+    values = {quote % '"[x]"': "A", quote % "[1, [2]]": "A", f" {quote % 1}\n": "A"}
+    broken = ["%s] junk", "%s], [%s", "%s]}", "%s}], {", "%s, %s", "%s] []", "[%s]", "%s}"]
+    values |= {b.replace("%s", quote % '"]"'): None for b in broken}
+    rows = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition int, offset bigint, value string")
+    assert {r.offset: r.ticker for r in decode_quotes(rows).collect()} == dict(enumerate(values.values()))
+
+
 def test_decode_ignores_session_zone(spark):
     from pyspark.sql import functions as F
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")

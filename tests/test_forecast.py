@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickwise.functions.trend_model import business_days_after, fit_series, predict
-from tickwise.operators.forecast import business_day_horizon, forecast_by_ticker
+from tickwise.operators.forecast import business_day_horizon, forecast_backtest, forecast_by_ticker, training_series
 from tickwise.plans import queries as Q
+from tickwise.sources.tables import read_given
 
 
 @pytest.mark.parametrize("last, expected", [
@@ -98,3 +99,20 @@ def test_forecast_job_replaces_only_listed_eligible(spark):
     kept = out.join(stored, ["ticker", "forecast_date", "yhat", "yhat_lower", "yhat_upper"], "left_semi")
     assert {r.ticker for r in stored.where(F.col("ticker").isin(list(stale))).collect()} <= {r.ticker for r in kept.collect()}
     assert out.groupBy("ticker", "forecast_date").count().where("count > 1").count() == 0
+
+
+def test_backtest_equals_a_forecast_from_the_rows_known_then(spark):
+    series = training_series(read_given(spark, data_dir("sf0.001"), "stock_history"))
+    cutoffs = [date(2024, 6, 30), date(2024, 12, 31)]
+    got = forecast_backtest(series, cutoffs).collect()
+    closes = {(r.ticker, r.ds): r.y for r in series.collect() if r.y is not None and r.y == r.y}
+    expected = {}
+    for cutoff in cutoffs:
+        known = series.where(F.col("ds") <= F.lit(cutoff))
+        expected |= {(cutoff, r.ticker, r.ds): (r.yhat, r.yhat_lower, r.yhat_upper, closes[r.ticker, r.ds])
+                     for r in forecast_by_ticker(known).collect() if (r.ticker, r.ds) in closes}
+    assert {(r.cutoff, r.ticker, r.ds): (r.yhat, r.yhat_lower, r.yhat_upper, r.actual) for r in got} == expected
+    assert len(got) == len(expected) > 0
+    for r in got:
+        assert r.yhat_lower <= r.yhat <= r.yhat_upper
+        assert r.last_close == closes[max(k for k in closes if k[0] == r.ticker and k[1] <= r.cutoff)]

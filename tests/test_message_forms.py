@@ -33,10 +33,10 @@ def test_every_message_is_one_tick_or_one_reject(spark):
     assert rejected == {i: reason for i, (_, reason) in enumerate(CASES) if reason}
 
 
-def test_each_message_is_parsed_once(spark):
+def test_only_messages_with_a_closing_bracket_are_parsed_twice(spark):
     messages = spark.createDataFrame([("{}", 0, 1)], "value string, partition int, offset long")
     plan = decode_rejects(messages)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json") == 2 and "NOT Contains(value" in plan
 
 
 def test_tickers_that_differ_in_case(spark):
@@ -45,6 +45,11 @@ def test_tickers_that_differ_in_case(spark):
     assert {(r.Ticker, r.Close) for r in bars_wide_to_long(wide).collect()} == {("abc", 1.0), ("ABC", 2.0)}
 
 
+def test_a_frame_with_dates_alone_has_no_bars(spark):
+    empty = bars_wide_to_long(spark.createDataFrame([("2025-04-04",)], "Date string"))
+    assert empty.columns == ["Date", "Open", "High", "Low", "Close", "Volume", "Ticker"] and empty.count() == 0
+
+
 @pytest.mark.parametrize("ticker", [None, "", " ", "\t"])
 def test_blank_tickers_are_set_aside(spark, ticker):
     columns = "Date string, Open double, High double, Low double, Close double, Volume double, Ticker string, fetched_at timestamp"

@@ -1,10 +1,16 @@
 """Streaming jobs end to end: each must agree with the batch computation."""
 
+from datetime import date, datetime, timedelta
+
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickwise import schemas as S
+from tickwise.plans import jobs
 from tickwise.plans import queries as Q
+from tickwise.sources.tables import new_run_folder, realtime_table
+from tickwise.sources.topic import folder_topic, land_records, read_topic_stream
+from tickwise.streaming.bars import StreamRun, bar_updates, last_updates, upsert_sink, write_updates_stream
 
 MEASURES = ["window_end", "max_high", "min_low", "avg_close", "close_price", "total_volume"]
 
@@ -82,6 +88,56 @@ def test_watermarked_stream_is_a_subset(spark):
     assert set(wm) <= set(full)
 
 
+def quotes(spark, rows, first_offset=0):
+    """Made-up messages, one for each (event time, ticker, close)."""
+    return spark.createDataFrame(
+        [(f'{{"Date": "{at}Z", "Close": {close}, "Ticker": "{ticker}"}}', "t", 0, first_offset + i, datetime(2025, 4, 4))
+         for i, (at, ticker, close) in enumerate(rows)], S.TOPIC_RECORD)
+
+
+def test_watermark_drops_windows_that_ended_before_it(spark):
+    run = new_run_folder(spark, "test_watermark")
+    topic, updates = folder_topic(f"{run}/topic"), StreamRun(f"{run}/checkpoint", updates=f"{run}/updates")
+    day = "2025-04-04T"
+    for offset, rows in ((0, [(f"{day}13:00:00", "A", 1)]),
+                         (9, [(f"{day}12:49:59", "DROPPED", 1), (f"{day}12:50:01", "KEPT", 2)])):
+        land_records(quotes(spark, rows, offset), topic)
+        write_updates_stream(bar_updates(spark, topic, watermark="10 minutes"), updates).awaitTermination()
+    assert {r.ticker for r in last_updates(spark, updates.updates).collect()} == {"A", "KEPT"}
+
+
+def test_stream_stops_at_the_end_time_while_messages_arrive(spark):
+    run = new_run_folder(spark, "test_until")
+    topic = folder_topic(f"{run}/topic")
+    table = realtime_table(spark, f"{run}/bars").create(spark.createDataFrame([], S.STOCK_REALTIME))
+    end, polls = jobs.local_end_time(date(2025, 4, 4)), []
+    land_records(quotes(spark, [("2025-04-04T13:00:00", "FIRST", 1)]), topic)
+
+    def clock():
+        """Passes the end once the first message is stored; another arrives with every look at the clock."""
+        polls.append(1)
+        land_records(quotes(spark, [("2025-04-04T13:00:00", f"T{len(polls)}", 1)], len(polls)), topic)
+        return end if table.read().count() else end - timedelta(hours=1)
+
+    jobs.intraday_consumer_job(spark, topic, table, StreamRun(f"{run}/checkpoint"), stop_at=end, clock=clock,
+                               name="until", interval="0 seconds")
+    assert "FIRST" in {r.ticker for r in table.read().collect()}
+    assert not [q for q in spark.streams.active if q.name == "until"]
+
+
+def test_change_feed_of_an_empty_topic(spark, tmp_path):
+    spark.createDataFrame([], S.TOPIC_RECORD).write.parquet(f"{tmp_path}/quote_messages.parquet")
+    assert Q.price_change_feed_stream(spark, str(tmp_path)).count() == 0
+
+
+def test_records_present_at_the_start_are_never_delivered(spark):
+    root = data_dir("sf0.001")
+    got = Q.quote_stream_latest(spark, root, max_records=400)
+    start = F.lit(Q.LATEST_START)
+    expected = spark.read.parquet(f"{root}/quote_messages.parquet").where(F.col("timestamp") >= start).select(*got.columns)
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0 and got.count() > 400
+
+
 def test_publish_round_trip(spark):
     root = data_dir("sf0.01")
     out = sorted(r.value or "" for r in Q.quote_publish(spark, root).collect())
@@ -90,8 +146,6 @@ def test_publish_round_trip(spark):
 
 
 def test_rate_limit_per_trigger(spark):
-    from tickwise.sources.tables import new_run_folder
-    from tickwise.sources.topic import folder_topic, land_records, read_topic_stream
     root = data_dir("sf0.01")
     run = new_run_folder(spark, "test_rate")
     topic = folder_topic(f"{run}/topic")
@@ -105,8 +159,6 @@ def test_rate_limit_per_trigger(spark):
 
 def test_replayed_batch_changes_nothing(spark):
     from tickwise.operators.quotes import ticks, window_bars
-    from tickwise.sources.tables import new_run_folder, realtime_table
-    from tickwise.streaming.bars import StreamRun, upsert_sink
     root = data_dir("sf0.001")
     run = new_run_folder(spark, "test_replay")
     table = realtime_table(spark, f"{run}/rt").create(spark.createDataFrame([], S.STOCK_REALTIME))

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 _SPLIT = 134217729.0
 
 
-def _nan_to_null(x: Column) -> Column:
+def nan_to_null(x: Column) -> Column:
     return F.when(~F.isnan(x), x)
 
 
 def cents_exact(x: Column) -> Column:
     """Round to cents from the exact binary value, exact ties to even; NaN gives null."""
-    x = _nan_to_null(x)
+    x = nan_to_null(x)
     p = x * F.lit(100.0)
     r = F.rint(p)
     c = x * F.lit(_SPLIT)

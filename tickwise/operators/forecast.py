@@ -8,6 +8,8 @@ ticker's (ds, y) once through Arrow and fits all tickers in parallel.
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -21,6 +23,9 @@ from tickwise.functions.trend_model import business_days_after, fit_series, pred
 PERIODS = 7
 BAND_WIDTH = 0.8
 FORECAST_SCHEMA = "ticker string, ds date, yhat double, yhat_lower double, yhat_upper double"
+BACKTEST_COLUMNS = ["cutoff", "ticker", "ds", "yhat", "yhat_lower", "yhat_upper", "actual", "last_close"]
+BACKTEST_SCHEMA = ("cutoff date, ticker string, ds date, yhat double, yhat_lower double, yhat_upper double, "
+                   "actual double, last_close double")
 
 
 def training_series(history: DataFrame, symbols=None) -> DataFrame:
@@ -72,6 +77,42 @@ def forecast_by_ticker(series: DataFrame, periods: int = PERIODS, width: float =
             .groupBy("ticker").applyInPandas(_forecast_group(periods, width), FORECAST_SCHEMA))
 
 
+def _backtest_group(cutoffs: list[date], periods: int, width: float):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        ds = pdf["ds"].to_numpy(dtype="datetime64[D]")
+        y = pdf["y"].to_numpy(dtype=float)
+        usable = ~np.isnan(y)
+        closes = dict(zip(ds[usable], y[usable]))
+        rows = []
+        for cutoff in cutoffs:
+            known = int(np.searchsorted(ds, np.datetime64(cutoff), side="right"))
+            past = np.flatnonzero(usable[:known])
+            if past.size < 2:
+                continue
+            model = fit_series(ds[past].astype("int64").astype(float), y[past])
+            future = business_days_after(ds[known - 1], periods)
+            bands = zip(future, *predict(model, future.astype("int64").astype(float), width))
+            rows += [(cutoff, pdf["ticker"].iloc[0], day.item(), *band, closes[day], y[past[-1]])
+                     for day, *band in bands if day in closes]
+        return pd.DataFrame(rows, columns=BACKTEST_COLUMNS)
+    return run
+
+
+def forecast_backtest(series: DataFrame, cutoffs: list[date], periods: int = PERIODS,
+                      width: float = BAND_WIDTH) -> DataFrame:
+    """Forecasts as they would have been made at each cut-off, next to the real closes.
+
+    Each model sees only rows up to its cut-off. A ticker's series goes to one task once
+    and is refitted there for every cut-off with two usable closes or more. Days without
+    a usable close have no row. ``last_close`` is the latest close known at the cut-off,
+    the forecast to beat. A failing ticker fails the job.
+    """
+    ship_package_by_value()
+    return (series.select("ticker", "ds", "y")
+            .groupBy("ticker").applyInPandas(_backtest_group(sorted(cutoffs), periods, width), BACKTEST_SCHEMA))
+
+
 def forecast_trend_only(series: DataFrame, periods: int = PERIODS) -> DataFrame:
     """Least-squares line close = a + b * t (t in days) per eligible ticker,
     evaluated on its weekday horizon. Entirely JVM-side aggregates."""

@@ -26,6 +26,12 @@ def merge_history(target: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.select(*cols).unionByName(updates.select(*cols))
 
 
+def insert_missing(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows with a new key are added; stored rows stay, even with null values."""
+    new = rows.join(target.select(*S.HISTORY_KEY), S.HISTORY_KEY, "left_anti")
+    return target.unionByName(new.select(*target.columns))
+
+
 def merge_intraday(target: DataFrame, updates: DataFrame, keep: tuple[str, ...] = KEEP_ON_MATCH) -> DataFrame:
     """Insert new windows whole; a matched window takes the update's measures except
     the columns in ``keep``, which stay as stored. Row presence decides, not nulls,
@@ -63,23 +69,26 @@ def without_null_keys(df: DataFrame, key: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def _merge_touched(table: ParquetTable, updates: DataFrame, merge) -> None:
+def merge_touched(table: ParquetTable, updates: DataFrame, merge, also: DataFrame | None = None) -> None:
     """Rewrite only the partitions the updates touch with ``merge(stored, updates)``.
 
-    The updates are computed once (persisted). The stored table is read from the
-    smallest to the largest touched partition, and a semi join leaves out the
-    untouched ones between them.
+    ``also`` names further partitions to rewrite. The updates are computed once
+    (persisted). The stored table is read from the smallest to the largest touched
+    partition, and a semi join leaves out the untouched ones between them.
     """
     part = table.layout.partition_column
     table.finish_pending()
     updates = updates.persist()
     try:
         keyed = table.layout.with_partition(updates)
-        smallest, largest = keyed.agg(F.min(part), F.max(part)).first()
+        touched = keyed.select(part).distinct()
+        if also is not None:
+            touched = touched.union(also).distinct()
+        smallest, largest = touched.agg(F.min(part), F.max(part)).first()
         if smallest is None:
             return
         stored = (table.read_stored().where(F.col(part).between(smallest, largest))
-                  .join(keyed.select(part).distinct(), part, "left_semi"))
+                  .join(touched, part, "left_semi"))
         merged = merge(stored.select(*table.layout.columns), updates)
         table.overwrite_partitions(table.layout.with_partition(merged))
     finally:
@@ -89,7 +98,12 @@ def _merge_touched(table: ParquetTable, updates: DataFrame, merge) -> None:
 def upsert_history(table: ParquetTable, updates: DataFrame) -> None:
     """Merge deduplicated history updates into the stored table (touched months only).
     Empty updates leave the table unchanged."""
-    _merge_touched(table, without_null_keys(updates, S.HISTORY_KEY).select(*table.layout.columns), merge_history)
+    merge_touched(table, without_null_keys(updates, S.HISTORY_KEY).select(*table.layout.columns), merge_history)
+
+
+def insert_history(table: ParquetTable, rows: DataFrame) -> None:
+    """Add daily bars whose (date, ticker) history lacks; stored bars stay as they are."""
+    merge_touched(table, without_null_keys(rows, S.HISTORY_KEY).select(*table.layout.columns), insert_missing)
 
 
 def upsert_intraday(table: ParquetTable, updates: DataFrame, keep: tuple[str, ...] = KEEP_ON_MATCH,
@@ -102,7 +116,7 @@ def upsert_intraday(table: ParquetTable, updates: DataFrame, keep: tuple[str, ..
     updates = updates.persist()
     try:
         good = without_null_keys(updates, S.REALTIME_KEY).select(*table.layout.columns)
-        _merge_touched(table, good, lambda stored, upd: merge_intraday(stored, upd, keep))
+        merge_touched(table, good, lambda stored, upd: merge_intraday(stored, upd, keep))
         rejected = null_key_rows(updates, S.REALTIME_KEY)
         n = rejected.count()
         if n and quarantine:
@@ -115,7 +129,7 @@ def upsert_intraday(table: ParquetTable, updates: DataFrame, keep: tuple[str, ..
 def upsert_forecasts(table: ParquetTable, new: DataFrame) -> None:
     """Replace stored forecasts ticker by ticker; each ticker lives in one bucket
     partition, so its old rows and new rows are swapped together."""
-    _merge_touched(table, new.select(*table.layout.columns), replace_forecasts)
+    merge_touched(table, new.select(*table.layout.columns), replace_forecasts)
 
 
 def purge(table: ParquetTable) -> None:
@@ -126,12 +140,17 @@ def purge(table: ParquetTable) -> None:
 def purge_before(table: ParquetTable, cutoff: datetime) -> None:
     """Keep only rows whose window starts at or after ``cutoff``.
 
-    Whole hour partitions before the cut-off are dropped; the rows kept are
-    rewritten from a staged copy, so rerunning gives the same table.
+    Whole hours before it are dropped, and only the hour that holds it is rewritten;
+    files of later hours stay untouched. A rerun changes nothing.
     """
+    part = table.layout.partition_column
     table.finish_pending()
     cut_hour = int(cutoff.timestamp() // 3600)
-    kept = (table.read_stored()
-            .where((F.col(table.layout.partition_column) >= F.lit(cut_hour))
-                   & (F.col("window_start") >= F.lit(cutoff))))
-    table.replace_all(kept.select(*table.layout.columns))
+    table.drop_partitions([r[0] for r in table.read_stored().where(F.col(part) < cut_hour).select(part).distinct().collect()])
+    split = table.read_stored().where(F.col(part) == cut_hour)
+    if not split.where(F.col("window_start") < F.lit(cutoff)).isEmpty():
+        kept = split.where(F.col("window_start") >= F.lit(cutoff))
+        if kept.isEmpty():
+            table.drop_partitions([cut_hour])
+        else:
+            table.overwrite_partitions(kept)

@@ -21,11 +21,15 @@ def _decoded(messages: DataFrame, tz: str, keep: tuple[str, ...]) -> DataFrame:
     """``keep``, whether the value is one JSON object, and the quote's columns; one row per message.
 
     The value is read as the only element of a list, so text around an object, or a
-    second object, makes it unreadable. Parsing and the time stand inside generators,
+    second object, makes it unreadable. A ``]`` in it could end that list early, so such
+    a value must also be readable as a field of an object. Parsing and the time stand inside generators,
     which the optimizer does not push filters through: both are read once per message.
     """
-    as_list = F.from_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")), T.ArrayType(S.QUOTE))
-    only = F.transform(F.array(as_list), lambda found: F.struct(F.when(F.size(found) == 1, found[0]).alias("_q")))
+    value = F.col("value").cast("string")
+    as_list = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(S.QUOTE))
+    as_field = F.from_json(F.concat(F.lit('{"q":'), value, F.lit("}")), T.StructType([T.StructField("q", S.QUOTE)]))
+    whole = ~F.contains(value, F.lit("]")) | as_field.getField("q").isNotNull()
+    only = F.transform(F.array(as_list), lambda found: F.struct(F.when((F.size(found) == 1) & whole, found[0]).alias("_q")))
     quote = F.struct(F.col("_q").isNotNull().alias("is_quote"),
                      F.col("_q.Ticker").alias("ticker"),
                      parse_instant(F.col("_q.Date"), tz).alias("ts"),

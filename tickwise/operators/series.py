@@ -14,6 +14,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.prices import is_missing
 from tickwise.functions.timefmt import LOCAL_TZ, day_bounds, local_date_of, local_midnight
 from tickwise.operators.quotes import session_open_at
 
@@ -192,6 +193,23 @@ def live_price(realtime: DataFrame, now: datetime, tz: str = LOCAL_TZ, symbols=N
     return best.select("ticker", F.upper("ticker").alias("symbol"), "window_start", "close_price")
 
 
+def day_movers(realtime: DataFrame, history: DataFrame, as_of: date, tz: str = LOCAL_TZ) -> DataFrame:
+    """Each ticker's latest intraday price of ``as_of`` against its previous usable daily close.
+
+    A missing latest price gives no row; an earlier one never stands in for it. Daily
+    bars dated ``as_of`` play no part. ``pct_change`` is null when the close was 0.
+    """
+    latest = last_price(realtime, as_of, tz).where(~is_missing(F.col("close_price")))
+    closes = history.where((F.col("date") < F.lit(as_of)) & ~is_missing(F.col("close")))
+    previous = closes.groupBy("ticker").agg(F.max(F.struct("date", "close")).alias("prev"))
+    change = F.col("price") - F.col("prev_close")
+    return (latest.join(previous, "ticker")
+            .select("ticker", F.col("close_price").alias("price"), F.col("prev.date").alias("prev_date"),
+                    F.col("prev.close").alias("prev_close"))
+            .withColumn("change", change)
+            .withColumn("pct_change", F.when(F.col("prev_close") != 0, F.col("change") / F.col("prev_close") * 100)))
+
+
 def series_last_point(series: DataFrame) -> DataFrame:
     """Last point of a stitched series per ticker: its latest intraday point, else
     its latest daily point (even with a null close)."""

@@ -58,27 +58,25 @@ def _normalized_columns():
             F.col("Ticker").alias("ticker")]
 
 
-def _has_ticker(c):
-    return c.isNotNull() & c.rlike(r"\S")
-
-
 def vendor_bars_dedup(vendor: DataFrame) -> DataFrame:
     """Normalized bars, one per (date, ticker): latest download, then larger close.
 
+    Rows without a date, or with a null or empty ticker, are left out.
+
     ``max`` over a struct is an ordinary aggregate, so duplicates of a busy key are
     combined map-side before the shuffle.
     """
     n = (vendor.select(*_normalized_columns(), "fetched_at")
-         .where(F.col("date").isNotNull() & _has_ticker(F.col("ticker"))))
+         .where(F.col("date").isNotNull() & (F.col("ticker") != "")))
     best = F.max(F.struct("fetched_at", "close", "open", "high", "low", "volume")).alias("b")
     return (n.groupBy("date", "ticker").agg(best)
             .select("date", "b.open", "b.high", "b.low", "b.close", "b.volume", "ticker", "b.fetched_at"))
 
 
 def daily_load_quarantine(vendor: DataFrame) -> DataFrame:
-    """Vendor rows whose key cannot be formed: bad_date, else no_ticker."""
+    """Vendor rows whose key cannot be formed: bad_date, else no_ticker (null or only white space)."""
     reason = (F.when(leading_date(F.col("Date")).isNull(), F.lit("bad_date"))
-              .when(~_has_ticker(F.col("Ticker")), F.lit("no_ticker")))
+              .when(F.col("Ticker").isNull() | ~F.col("Ticker").rlike(r"\S"), F.lit("no_ticker")))
     return vendor.select(*VENDOR_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
@@ -141,12 +139,14 @@ def quote_rejects(symbol_list: DataFrame, vendor: DataFrame) -> DataFrame:
 def bars_wide_to_long(wide: DataFrame, ticker: str | None = None) -> DataFrame:
     """Turn a wide frame (``Date`` plus one bar struct column per ticker) into long
     bar rows tagged with the ticker. A flat frame (Open ... Volume columns) is one
-    ticker's bars and needs ``ticker``.
+    ticker's bars and needs ``ticker``. A frame with dates alone has no bars.
 
     Every struct is first cast to one all-nullable bar type, so a missing field
     stays null and is never read as 0.
     """
     struct_cols = [f.name for f in wide.schema.fields if isinstance(f.dataType, T.StructType)]
+    if wide.columns == ["Date"]:
+        return wide.sparkSession.createDataFrame([], T.StructType([wide.schema["Date"], *S.BAR_STRUCT, S.QUOTE["Ticker"]]))
     if not struct_cols:
         if ticker is None:
             raise ValueError("a flat frame needs the ticker it belongs to")

@@ -2,6 +2,8 @@
 
 * daily load: ticker list + landed vendor bars of one session -> stored history;
 * backfill: every landed session for the listed tickers in one run;
+* readjustment: every landed session, older bars rescaled to its prices;
+* day close: last quotes of the day -> provisional daily bars;
 * producer: latest vendor bar per listed ticker -> validated quotes -> topic;
 * consumer: topic -> 10-second window bars -> stored intraday table;
 * forecast: stored history -> per-ticker model -> stored forecasts.
@@ -20,7 +22,9 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.timefmt import LOCAL_TZ, leading_date
 from tickwise.operators import forecast as FC
-from tickwise.operators.merge import upsert_forecasts, upsert_history
+from tickwise.operators.feed import day_bars
+from tickwise.operators.history import readjust_history
+from tickwise.operators.merge import insert_history, upsert_forecasts, upsert_history
 from tickwise.operators.vendor import (daily_load_quarantine, latest_bar, listed_symbols, quote_encode,
                                        quote_rejects, quotes_valid, session_prefilter, vendor_bars_dedup)
 from tickwise.sources.tables import ParquetTable, append_rows
@@ -54,6 +58,21 @@ def history_backfill_job(symbol_list: DataFrame, vendor: DataFrame, history: Par
     upsert_history(history, history_updates(vendor, symbol_list).drop("fetched_at"))
 
 
+def history_readjust_job(vendor: DataFrame, history: ParquetTable, quarantine: str) -> None:
+    """Load every landed session and move older stored bars onto the vendor's present price scale."""
+    append_rows(daily_load_quarantine(vendor), quarantine)
+    readjust_history(history, vendor_bars_dedup(vendor).drop("fetched_at"))
+
+
+def day_close_job(messages: DataFrame, symbol_list: DataFrame, history: ParquetTable, as_of: date,
+                  tz: str = LOCAL_TZ) -> None:
+    """Store the last quotes of the day as provisional daily bars where history has none.
+
+    The nightly load replaces them with the vendor's bars.
+    """
+    insert_history(history, day_bars(messages, listed_symbols(symbol_list), as_of, tz))
+
+
 def quote_producer_job(symbol_list: DataFrame, vendor: DataFrame, topic: Topic, now: datetime, rejects: str,
                        tz: str = LOCAL_TZ, max_records: int = MAX_RECORDS_PER_TRIGGER) -> None:
     """Publish one quote per listed ticker with a usable latest bar; report the rest."""

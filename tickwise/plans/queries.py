@@ -12,14 +12,18 @@ be overridden per call.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tickwise import schemas as S
 from tickwise.functions.timefmt import LOCAL_TZ, day_bounds
+from tickwise.operators import feed as FD
 from tickwise.operators import forecast as FC
+from tickwise.operators import history as H
 from tickwise.operators import quotes as Q
 from tickwise.operators import series as SR
 from tickwise.operators import vendor as V
@@ -27,7 +31,8 @@ from tickwise.operators.merge import purge, purge_before, upsert_history, upsert
 from tickwise.plans import jobs
 from tickwise.sources.tables import (analysis_table, append_rows, history_table, new_run_folder, read_given,
                                      realtime_table)
-from tickwise.sources.topic import MAX_RECORDS_PER_TRIGGER, folder_topic, land_records, publish, read_topic
+from tickwise.sources.topic import (MAX_RECORDS_PER_TRIGGER, folder_topic, land_records, publish, read_topic,
+                                    read_topic_stream, skip_present)
 from tickwise.streaming.bars import (StreamRun, bar_updates, last_updates, run_intraday_stream,
                                      write_updates_stream)
 from tickwise.streaming.change_feed import read_changes, run_change_feed
@@ -36,7 +41,9 @@ from tickwise.streaming.change_feed import read_changes, run_change_feed
 AS_OF = date(2025, 4, 4)
 PRODUCER_NOW = datetime(2025, 4, 4, 18, 0, tzinfo=timezone.utc)
 LIVE_NOW = datetime(2025, 4, 4, 15, 0, tzinfo=timezone.utc)
-JDBC_START = date(2024, 4, 4)
+LATEST_START = datetime(2025, 4, 4, 16, 0, tzinfo=timezone.utc)
+COPIED = T.StructType([S.TOPIC_RECORD[c] for c in ("value", "partition", "offset", "timestamp")])
+QUARTER_ENDS = [date(2024, 3, 31), date(2024, 6, 30), date(2024, 9, 30), date(2024, 12, 31)]
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -125,6 +132,11 @@ def price_change_feed(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> Dat
     return Q.price_change_feed(_t(spark, root, "quote_messages"), tz)
 
 
+def quote_feed_report(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> DataFrame:
+    """Health of the feed per ticker, listed tickers without ticks included."""
+    return FD.feed_report(_t(spark, root, "quote_messages"), V.listed_symbols(_t(spark, root, "symbol_list")), tz)
+
+
 # ---- chart and price queries --------------------------------------------------------
 
 def intraday_series(spark: SparkSession, root: str, as_of: date = AS_OF, tz: str = LOCAL_TZ) -> DataFrame:
@@ -162,6 +174,10 @@ def live_price(spark: SparkSession, root: str, now: datetime = LIVE_NOW, tz: str
     return SR.live_price(_t(spark, root, "stock_realtime"), now, tz)
 
 
+def day_movers(spark: SparkSession, root: str, as_of: date = AS_OF, tz: str = LOCAL_TZ) -> DataFrame:
+    return SR.day_movers(_t(spark, root, "stock_realtime"), _t(spark, root, "stock_history"), as_of, tz)
+
+
 def series_last_point(spark: SparkSession, root: str, as_of: date = AS_OF, tz: str = LOCAL_TZ) -> DataFrame:
     pts = SR.series_long_points(_t(spark, root, "stock_history"), _t(spark, root, "stock_realtime"), as_of, "1mo", tz)
     return SR.series_last_point(pts)
@@ -204,6 +220,11 @@ def forecast_intervals(spark: SparkSession, root: str, periods: int = FC.PERIODS
     return FC.forecast_by_ticker(FC.training_series(_t(spark, root, "stock_history")), periods, width)
 
 
+def forecast_backtest(spark: SparkSession, root: str, cutoffs=QUARTER_ENDS, periods: int = FC.PERIODS) -> DataFrame:
+    """Forecasts as of past quarter ends against the closes that followed."""
+    return FC.forecast_backtest(FC.training_series(_t(spark, root, "stock_history")), list(cutoffs), periods)
+
+
 def forecast_trend_only(spark: SparkSession, root: str, periods: int = FC.PERIODS) -> DataFrame:
     return FC.forecast_trend_only(FC.training_series(_t(spark, root, "stock_history")), periods)
 
@@ -247,6 +268,27 @@ def history_backfill(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def history_readjust_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored history after loading all landed sessions and rescaling the bars before them."""
+    run = new_run_folder(spark, "history_readjust_job")
+    table = _history_copy(spark, root, run)
+    jobs.history_readjust_job(_t(spark, root, "vendor_daily"), table, f"{run}/quarantine")
+    return table.read()
+
+
+def day_close_job(spark: SparkSession, root: str, as_of: date = AS_OF, tz: str = LOCAL_TZ) -> DataFrame:
+    """Stored history with provisional bars of the day made from its last quotes."""
+    run = new_run_folder(spark, "day_close_job")
+    table = _history_copy(spark, root, run)
+    jobs.day_close_job(_t(spark, root, "quote_messages"), _t(spark, root, "symbol_list"), table, as_of, tz)
+    return table.read()
+
+
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Date ranges that stored history lacks for listed tickers."""
+    return H.history_gaps(_t(spark, root, "stock_history"), V.listed_symbols(_t(spark, root, "symbol_list")))
+
+
 def daily_ingest_job(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
     run = new_run_folder(spark, "daily_ingest_job")
     table = _history_copy(spark, root, run)
@@ -304,16 +346,35 @@ def quote_publish(spark: SparkSession, root: str) -> DataFrame:
 
 def quote_stream_source(spark: SparkSession, root: str, max_records: int = MAX_RECORDS_PER_TRIGGER) -> DataFrame:
     """The topic read as a checkpointed, rate-limited stream until drained."""
-    from tickwise.sources.topic import read_topic_stream
     run = new_run_folder(spark, "quote_stream_source")
     topic = _landed_topic(spark, root, run, max_records)
-    q = (read_topic_stream(spark, topic, max_records)
-         .select("value", "partition", "offset", "timestamp")
-         .writeStream.queryName("quote_source").format("parquet")
-         .option("path", f"{run}/out").option("checkpointLocation", f"{run}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.schema("value string, partition int, offset bigint, timestamp timestamp").parquet(f"{run}/out")
+    _start_copy(read_topic_stream(spark, topic, max_records), run).awaitTermination()
+    return spark.read.schema(COPIED).parquet(f"{run}/out")
+
+
+def _start_copy(stream: DataFrame, run: str) -> StreamingQuery:
+    """Write all records that the stream has available, each once, to ``<run>/out``."""
+    return (stream.select(COPIED.names).writeStream.queryName("quote_source").format("parquet")
+            .option("path", f"{run}/out").option("checkpointLocation", f"{run}/checkpoint")
+            .trigger(availableNow=True).start())
+
+
+def quote_stream_latest(spark: SparkSession, root: str, start: datetime = LATEST_START,
+                        max_records: int = MAX_RECORDS_PER_TRIGGER) -> DataFrame:
+    """The topic read from its latest offset at ``start``: only what arrives afterwards.
+
+    The stream is stopped once while messages arrive and goes on from its checkpoint.
+    """
+    run = new_run_folder(spark, "quote_stream_latest")
+    topic = folder_topic(f"{run}/topic")
+    messages, arrival = _t(spark, root, "quote_messages"), F.col("timestamp")
+    land_records(messages.where(arrival < F.lit(start)), topic, max_records)
+    pause = F.lit(start + timedelta(hours=1))
+    for arrived in ((arrival >= F.lit(start)) & (arrival < pause), arrival >= pause):
+        skip_present(spark, topic, f"{run}/checkpoint", lambda records: _start_copy(records, run))
+        land_records(messages.where(arrived), topic, max_records)
+        _start_copy(read_topic_stream(spark, topic, max_records, starting="latest"), run).awaitTermination()
+    return spark.read.schema(COPIED).parquet(f"{run}/out")
 
 
 def quote_producer_job(spark: SparkSession, root: str, now: datetime = PRODUCER_NOW, tz: str = LOCAL_TZ) -> DataFrame:

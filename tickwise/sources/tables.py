@@ -78,13 +78,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created earlier in the same run (staging only)."""
-    fs, jpath = _fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
@@ -163,15 +156,24 @@ class ParquetTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path))
         self.spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(part).parquet(self._pending)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Replace the whole content with ``rows`` (which may be derived from this table)."""
-        self.finish_pending()
-        stage = f"{self.path}_staging/{uuid.uuid4().hex}"
-        part = self.layout.partition_column
-        self._balanced(self.layout.with_partition(rows)).write.mode("overwrite").partitionBy(part).parquet(stage)
-        staged = self.spark.read.schema(self.layout.stored_schema()).parquet(stage)
-        staged.write.mode("overwrite").partitionBy(part).parquet(self.path)
-        remove_own_folder(self.spark, stage)
+    def drop_partitions(self, values: list[int]) -> None:
+        """Drop whole partitions; the others are not read or written.
+
+        The folder is entered in the session's catalog for the time of the call, and each
+        partition is overwritten there with no rows.
+        """
+        name, part = f"drop_{uuid.uuid4().hex}", self.layout.partition_column
+        if not values:
+            return
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.layout.stored_schema())
+        no_values = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.layout.schema)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({part}) LOCATION '{self.path}'")
+        try:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            for value in values:
+                self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({part} = {value}) SELECT {no_values} WHERE false")
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")  # an external table: its files stay
 
     def truncate(self) -> None:
         """Remove every row, keeping the table and its schema."""
