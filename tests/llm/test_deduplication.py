@@ -21,6 +21,7 @@ def test_exact_copies_keep_the_largest_id(spark):
     for members in groups.values():
         for i in members:
             assert (got[i].keep_id, got[i].group_size, got[i].kept) == (max(members), len(members), i == max(members))
+    assert {r.doc_id: r for r in index.add(documents(spark, texts)).collect()} == got
     again = index.add(documents(spark, ["a b", "new"])).collect()
     assert {r.doc_id: r.kept for r in again} == {0: False, 1: True}
 

@@ -46,6 +46,7 @@ class DigestIndex:
         Returns one row per input row: ``(<id_column>, keep_id, group_size, kept,
         text_sha256)``. Of equal texts in the batch the largest id stays, unless an
         earlier batch brought the text: then its row stays and all of these go.
+        Adding a batch again, as after a failure, gives the same answer as before.
         ``group_size`` counts the equal rows of the batch that brought the text. Null and
         empty texts are equal. Rows repeated with the id that stays are all marked as
         kept; a null id stays only if the group has no other. Other columns are not read.
@@ -53,11 +54,9 @@ class DigestIndex:
         staging = Staging(self.spark, "exact_dedup")
         digests = staging.table(docs.select(F.col(id_column).alias("id"), text_digest(F.col(text_column)).alias("digest")))
         batch = digests.groupBy("digest").agg(F.max("id").cast("long").alias("keep_id"), F.count("*").alias("group_size"))
-        fresh = staging.table(batch.hint("merge").join(self.entries().hint("merge"), "digest", "left_anti"))
-        self._append(fresh)
-        is_new = fresh.select("digest", F.lit(True).alias("is_new"))
-        known = self.entries().hint("merge").join(is_new, "digest", "left")
-        return digests.join(known, "digest").select(
-            F.col("id").alias(id_column), "keep_id", "group_size",
-            (F.coalesce("is_new", F.lit(False)) & F.col("id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+        self._append(staging.table(batch.hint("merge").join(self.entries().hint("merge"), "digest", "left_anti")))
+        # one row for each text; the rows of a much repeated text then meet it in several tasks
+        answers = staging.table(batch.select("digest").hint("merge").join(self.entries().hint("merge"), "digest"))
+        return digests.join(answers, "digest").select(
+            F.col("id").alias(id_column), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
             F.col("digest").alias("text_sha256"))
