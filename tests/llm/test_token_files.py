@@ -23,7 +23,8 @@ def test_any_range_of_ids_is_read_back(ids, start, stop):
 
 
 @pytest.mark.skipif(not os.path.exists(FILE), reason="TOKENIZER_DIR names no tokenizer files")
-@pytest.mark.parametrize("texts", [[], [*ODD, "Don't stop...", "<|endoftext|> A<|EndOfText|>b", "ÉÅ"]])
+@pytest.mark.parametrize("texts", [[], [*ODD, "Don't stop...", "J\u030c H\u0331x T\u0308 AW\u030a Y\u030a \u0130 I\u0307",
+                                             "<|endoftext|> A<|EndOfText|>b", "ÉÅ"]])
 def test_files_hold_the_ids_of_the_library(spark, texts):
     folder = Staging(spark, "token_files_test").new_path()
     token_files.write_ids(documents(spark, texts), folder, FILE, end_id=1)

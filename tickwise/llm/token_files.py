@@ -16,10 +16,12 @@ end of the last one (u8 each), then the blocks. Block: smallest id (u4), packed
 from __future__ import annotations
 
 import struct
+import sys
 import zlib
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,9 @@ BLOCK = 4096
 SHARE_PACKED = 95
 SEGMENT = 1 << 20
 BYTES_AT_ONCE = 1 << 22
-CACHED_WORDS = 500_000
+WORDS_AT_ONCE = 10_000
+CACHED_BYTES = 96 << 20
+WORD_OVERHEAD = 150
 HEADER = "<IBH"
 HEADER_SIZE = struct.calcsize(HEADER)
 
@@ -92,8 +96,10 @@ class WordTokenizer:
     """A lower-casing tokenizer of the library that drops white space, asked once for each distinct word.
 
     Such a tokenizer treats the parts between ASCII white space alike wherever they
-    stand, so the ids of a text are those of its parts in a row. Added tokens are found
-    before lower-casing; texts that may hold one keep their case.
+    stand, so the ids of a text are those of its parts in a row. Words of ASCII letters
+    are lower-cased beforehand, so that fewer are distinct. Others are left to the
+    library, which composes accents first. Added tokens are found before lower-casing;
+    texts that may hold one keep their case.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -101,15 +107,35 @@ class WordTokenizer:
         self.library.no_truncation()
         self.library.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.size = 0
+
+    @classmethod
+    def of_worker(cls, tokenizer_json: str) -> WordTokenizer:
+        """The tokenizer that all tasks of this Python process share, with the words it knows.
+
+        Functions travel to tasks by value, so what is to outlast a task is kept in a
+        module that exists in the process alone.
+        """
+        process = sys.modules.setdefault("tickwise_process", ModuleType("tickwise_process"))
+        kept = getattr(process, "tokenizer", None)
+        if kept is None or kept[0] != tokenizer_json:
+            kept = process.tokenizer = tokenizer_json, cls(tokenizer_json)
+        return kept[1]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Packed little-endian ids of every text."""
-        if len(self.known) > CACHED_WORDS:
+        if self.size > CACHED_BYTES:
             self.known.clear()
-        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
+            self.size = 0
+        words = [t.split() if b"<|" in t else t.lower().split() if t.isascii()
+                 else [w.lower() if w.isascii() else w for w in t.split()] for t in texts]
         new = list({w for of_text in words for w in of_text}.difference(self.known))
-        encoded = self.library.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+        for first in range(0, len(new), WORDS_AT_ONCE):  # the library's answers are large
+            asked = new[first:first + WORDS_AT_ONCE]
+            encoded = self.library.encode_batch_fast([w.decode() for w in asked], add_special_tokens=False)
+            for word, answer in zip(asked, encoded):
+                ids = self.known[word] = np.array(answer.ids, "<u4").tobytes()
+                self.size += len(word) + len(ids) + WORD_OVERHEAD
         return [b"".join(map(self.known.__getitem__, of_text)) for of_text in words]
 
 
@@ -128,7 +154,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id
     end = int(end_id).to_bytes(4, "little")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(content)
+        tokenizer = WordTokenizer.of_worker(content)
         part, before = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         packed: list[bytes] = []
