@@ -17,16 +17,16 @@ def test_classifier_on_held_out_texts(spark):
 
 
 def test_classifier_without_labels(spark):
-    labelled = documents(spark, []).withColumn("label", F.lit(1))
-    assert quality.train(labelled)[1] == 0
+    docs = documents(spark, [])
+    assert quality.train(docs, docs.withColumn("label", F.lit(1)))[1] == 0
 
 
 def test_copies_do_not_crowd_out_labelled_texts(spark, monkeypatch):
     monkeypatch.setattr(quality, "fit", lambda texts, labels: sorted(texts))
     others = sentences(14, 20)
     for copied in sentences(15, 5):
-        labelled = documents(spark, [copied] * 200 + others).withColumn("label", F.lit(1))
-        assert quality.train(labelled, max_texts=21) == sorted([copied, *others])
+        docs = documents(spark, [copied] * 200 + others)
+        assert quality.train(docs, docs.withColumn("label", F.lit(1)), max_texts=21) == sorted([copied, *others])
 
 
 def test_boundaries_have_the_least_padding():

@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.shipping import ship_package_by_value
-from tickwise.llm.hashing import EXACT, mixed, slices, utf8, word_hashes
+from tickwise.llm.hashing import EXACT, mixed, slices, span_hashes, utf8, word_hashes
 
 TABLE_BITS = 18
 DIMENSIONS = 8
 EPOCHS = 6
 LEARNING_RATE = 2.0
-BYTE_RUNS = (3, 4)
+LETTER_RUNS = (3, 4)
 BYTES_AT_ONCE = 1 << 22
 
 
@@ -48,16 +48,15 @@ def feature_groups(data: np.ndarray, edges: np.ndarray) -> Iterator[tuple[np.nda
     inner[word_edges[:-1][counts > 0]] = False  # a text's first word follows none
     pairs = np.diff(words, prepend=np.uint64(0))[inner]
     yield _slots(pairs, 2), np.concatenate(([0], np.cumsum(np.maximum(counts - 1, 0))))
-    for run in BYTE_RUNS:
-        sizes = np.maximum(np.diff(edges) - run + 1, 0)
-        starts = np.arange(max(len(data) - run + 1, 0))
-        if len(sizes) > 1:
-            owner_end = np.repeat(edges[1:], np.diff(edges))[:len(starts)]
-            starts = starts[starts + run <= owner_end]
-        value = np.zeros(len(starts), np.uint64)
-        for i in range(run):
-            value = (value << np.uint64(8)) | data[starts + i].astype(np.uint64)
-        yield _slots(value, run), np.concatenate(([0], np.cumsum(sizes)))
+    letters = np.flatnonzero(data & 0xC0 != 0x80)  # where characters start in UTF-8
+    first_letters = np.searchsorted(letters, edges)
+    owner = np.repeat(np.arange(len(edges) - 1), np.diff(first_letters))
+    ends = np.append(letters[1:], len(data))
+    for run in LETTER_RUNS:
+        whole = np.flatnonzero(owner[:max(len(owner) - run + 1, 0)] == owner[run - 1:])
+        sizes = np.maximum(np.diff(first_letters) - run + 1, 0)
+        hashes = span_hashes(data, letters[whole], ends[whole + run - 1], EXACT)
+        yield _slots(hashes, run), np.concatenate(([0], np.cumsum(sizes)))
 
 
 def scores(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
@@ -112,18 +111,22 @@ def fit(texts: list[str | None], labels: list[int], seed: int = 4) -> tuple[np.n
     return vectors @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0])
 
 
-def train(labelled: DataFrame, text_column: str = "text", label_column: str = "label",
-          max_texts: int = 6000) -> tuple[np.ndarray, float]:
-    """Fit to at most ``max_texts`` labelled texts, the ones whose hash is smallest.
+def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+          label_column: str = "label", max_texts: int = 6000) -> tuple[np.ndarray, float]:
+    """Fit to at most ``max_texts`` texts of ``docs`` that ``labels`` names, the ones whose hash is smallest.
 
     A text that is repeated with the same label counts once, so it cannot crowd out others.
-    Labels are 0 or 1; rows with another or null label are left out.
+    Labels are 0 or 1; rows with another or null label are left out. The sample is drawn
+    from ids and hashes, and only its texts leave their place.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-    keyed = rows.where("label in (0, 1)").withColumn("key", F.xxhash64("text", "label"))
-    last = keyed.select("key").distinct().orderBy("key").limit(max_texts).agg(F.max("key")).first()[0]
-    drawn = keyed.where(F.col("key") <= F.lit(last).cast("long")).distinct().orderBy("key").collect()
-    return fit([r.text for r in drawn], [r.label for r in drawn])
+    hashed = F.xxhash64(text_column).alias("hash")
+    label = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+    keyed = (docs.select(F.col(id_column).alias("id"), hashed).join(label.where("label in (0, 1)"), "id")
+             .groupBy("hash", "label").agg(F.min("id").alias("id")))
+    drawn = keyed.orderBy(F.xxhash64("hash", "label"), "hash", "label").limit(max_texts)
+    texts = docs.select(F.col(id_column).alias("id"), hashed, F.col(text_column).alias("text"))
+    rows = texts.join(F.broadcast(drawn), ["id", "hash"]).distinct().orderBy("hash", "label").collect()
+    return fit([r.text for r in rows], [r.label for r in rows])
 
 
 def quality(text: Column, model: tuple[np.ndarray, float]) -> Column:

@@ -51,8 +51,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document as learned from the labels of two thirds of the ids."""
     documents, labels = table(spark, root, "documents"), table(spark, root, "labels")
     fold = id_fold("doc_id", 3)
-    labelled = documents.join(labels.where(fold != 1), "doc_id").select("text", "quality")
-    score = quality.quality(F.col("text"), quality.train(labelled, label_column="quality"))
+    model = quality.train(documents, labels.where(fold != 1), label_column="quality")
+    score = quality.quality(F.col("text"), model)
     scored = documents.select("doc_id", F.coalesce(fold == 1, F.lit(False)).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
