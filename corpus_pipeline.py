@@ -16,14 +16,19 @@ from tickwise.llm.staging import Staging
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, trained on all labels, does not reject."""
-    labelled = table(spark, sf_dir, "documents").join(table(spark, sf_dir, "labels"), "doc_id").select("text", "quality")
-    model = quality.train(labelled, label_column="quality")
+    """Documents that the quality classifier, trained on all labels, does not reject.
+
+    Null texts are judged as empty ones; equal rows share their fate.
+    """
+    model = quality.train(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), label_column="quality")
     return docs.where(quality.quality(F.col("text"), model) >= 0.5)
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that nearly equal an earlier one."""
+    """Documents without the lines that nearly equal an earlier one.
+
+    Null texts stay null, and a text that loses every line becomes empty; no row goes.
+    """
     return line_dedup.without_repeated_lines(docs)
 
 
@@ -31,7 +36,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """One document of every near-duplicate group, the one with the smallest id.
 
     Ids may be null or repeated, so every row gets a number of its own, which is written
-    down to stay the same. Rows with an id come before those without.
+    down to stay the same. Rows with an id come before those without. Null, empty and
+    blank texts are near duplicates of each other.
     """
     numbered = Staging(spark, "distinct_documents").table(
         docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")))
@@ -42,7 +48,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def training_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Padded length and batch of every document."""
+    """Padded length and batch of every document; null and empty texts have no words, repeated rows count each."""
     return packing.batches(docs, packing.word_count(F.col("text")))
 
 
