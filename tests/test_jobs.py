@@ -5,9 +5,11 @@ from datetime import date, datetime, timezone
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickwise import schemas as S
+from tickwise.functions.timefmt import LOCAL_TZ, local_clock
 from tickwise.operators.quotes import ticks, window_bars
 from tickwise.operators.vendor import daily_load_quarantine, quote_rejects
 from tickwise.plans import jobs
@@ -21,14 +23,17 @@ def _rows(df, cols=None):
     return sorted(tuple(str(v) for v in r) for r in df.collect())
 
 
-def test_daily_ingest_writes_quarantine(spark):
+def test_nightly_loads_set_every_undated_row_aside_once(spark):
     root = data_dir("odd")
     run = new_run_folder(spark, "test_ingest")
     table = history_table(spark, f"{run}/h").create(read_given(spark, root, "stock_history"))
     vendor = read_given(spark, root, "vendor_daily")
-    jobs.daily_ingest_job(read_given(spark, root, "symbol_list"), vendor, table, date(2025, 4, 4), f"{run}/q")
-    quarantined = spark.read.parquet(f"{run}/q")
     bad_dates = daily_load_quarantine(vendor).where("reason = 'bad_date'")
+    nights = {r[0].date() for r in bad_dates.select(local_clock(F.col("fetched_at"), LOCAL_TZ)).distinct().collect()}
+    assert len(nights) > 1
+    for night in sorted(nights):
+        jobs.daily_ingest_job(read_given(spark, root, "symbol_list"), vendor, table, night, f"{run}/q")
+    quarantined = spark.read.parquet(f"{run}/q")
     assert _rows(quarantined.where("reason = 'bad_date'"), bad_dates.columns) == _rows(bad_dates)
 
 

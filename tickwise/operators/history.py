@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise import schemas as S
-from tickwise.operators.merge import merge_touched, without_null_keys
+from tickwise.operators.merge import merge_touched, persisted, without_null_keys
 from tickwise.sources.tables import ParquetTable
 
 PRICES = ("open", "high", "low", "close")
@@ -50,16 +50,13 @@ def readjust_history(table: ParquetTable, updates: DataFrame) -> None:
     """
     part = table.layout.partition_column
     table.finish_pending()
-    updates = without_null_keys(updates, S.HISTORY_KEY).select(*table.layout.columns).persist()
-    months = table.layout.with_partition(updates).agg(F.min(part), F.max(part)).first()
-    factors = adjustment_factors(table.read_stored().where(F.col(part).between(*months)), updates).persist()
-    try:
-        rescaled = (table.read_stored().join(factors.where("factor <> 1"), "ticker")
-                    .where(F.col("date") < F.col("splice")).select(part).distinct())
-        merge_touched(table, updates, lambda stored, new: merge_readjusted(stored, new, factors), also=rescaled)
-    finally:
-        factors.unpersist()
-        updates.unpersist()
+    with persisted(without_null_keys(updates, S.HISTORY_KEY).select(*table.layout.columns)) as rows:
+        months = table.layout.with_partition(rows).agg(F.min(part), F.max(part)).first()
+        stored = table.read_stored().where(F.col(part).between(*months))
+        with persisted(adjustment_factors(stored, rows)) as factors:
+            rescaled = (table.read_stored().join(factors.where("factor <> 1"), "ticker")
+                        .where(F.col("date") < F.col("splice")).select(part).distinct())
+            merge_touched(table, rows, lambda old, new: merge_readjusted(old, new, factors), also=rescaled)
 
 
 def session_calendar(history: DataFrame) -> DataFrame:

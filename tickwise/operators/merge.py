@@ -7,6 +7,8 @@ partitions the updates touch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -72,64 +74,70 @@ def without_null_keys(df: DataFrame, key: list[str]) -> DataFrame:
 def merge_touched(table: ParquetTable, updates: DataFrame, merge, also: DataFrame | None = None) -> None:
     """Rewrite only the partitions the updates touch with ``merge(stored, updates)``.
 
-    ``also`` names further partitions to rewrite. The updates are computed once
-    (persisted). The stored table is read from the smallest to the largest touched
+    ``also`` names further partitions to rewrite. The updates are read several times, so
+    the caller keeps them persisted. The stored table is read from the smallest to the largest touched
     partition, and a semi join leaves out the untouched ones between them.
     """
     part = table.layout.partition_column
     table.finish_pending()
-    updates = updates.persist()
+    keyed = table.layout.with_partition(updates)
+    touched = keyed.select(part).distinct()
+    if also is not None:
+        touched = touched.union(also).distinct()
+    smallest, largest = touched.agg(F.min(part), F.max(part)).first()
+    if smallest is None:
+        return
+    stored = (table.read_stored().where(F.col(part).between(smallest, largest))
+              .join(touched, part, "left_semi"))
+    merged = merge(stored.select(*table.layout.columns), updates)
+    table.overwrite_partitions(table.layout.with_partition(merged))
+
+
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """``df``, computed once while the block runs."""
+    df = df.persist()
     try:
-        keyed = table.layout.with_partition(updates)
-        touched = keyed.select(part).distinct()
-        if also is not None:
-            touched = touched.union(also).distinct()
-        smallest, largest = touched.agg(F.min(part), F.max(part)).first()
-        if smallest is None:
-            return
-        stored = (table.read_stored().where(F.col(part).between(smallest, largest))
-                  .join(touched, part, "left_semi"))
-        merged = merge(stored.select(*table.layout.columns), updates)
-        table.overwrite_partitions(table.layout.with_partition(merged))
+        yield df
     finally:
-        updates.unpersist()
+        df.unpersist()
 
 
 def upsert_history(table: ParquetTable, updates: DataFrame) -> None:
     """Merge deduplicated history updates into the stored table (touched months only).
     Empty updates leave the table unchanged."""
-    merge_touched(table, without_null_keys(updates, S.HISTORY_KEY).select(*table.layout.columns), merge_history)
+    with persisted(without_null_keys(updates, S.HISTORY_KEY).select(*table.layout.columns)) as rows:
+        merge_touched(table, rows, merge_history)
 
 
 def insert_history(table: ParquetTable, rows: DataFrame) -> None:
     """Add daily bars whose (date, ticker) history lacks; stored bars stay as they are."""
-    merge_touched(table, without_null_keys(rows, S.HISTORY_KEY).select(*table.layout.columns), insert_missing)
+    with persisted(without_null_keys(rows, S.HISTORY_KEY).select(*table.layout.columns)) as new:
+        merge_touched(table, new, insert_missing)
 
 
 def upsert_intraday(table: ParquetTable, updates: DataFrame, keep: tuple[str, ...] = KEEP_ON_MATCH,
                     quarantine: str | None = None) -> int:
     """Merge window bars into the stored table (touched hours only).
 
+    The updates are read several times, so the caller keeps them persisted.
     Updates with a null key are set aside (appended to ``quarantine`` when
     given) rather than written; returns how many there were.
     """
-    updates = updates.persist()
-    try:
-        good = without_null_keys(updates, S.REALTIME_KEY).select(*table.layout.columns)
-        merge_touched(table, good, lambda stored, upd: merge_intraday(stored, upd, keep))
-        rejected = null_key_rows(updates, S.REALTIME_KEY)
-        n = rejected.count()
-        if n and quarantine:
-            append_rows(rejected, quarantine)
-        return n
-    finally:
-        updates.unpersist()
+    good = without_null_keys(updates, S.REALTIME_KEY).select(*table.layout.columns)
+    merge_touched(table, good, lambda stored, upd: merge_intraday(stored, upd, keep))
+    rejected = null_key_rows(updates, S.REALTIME_KEY)
+    n = rejected.count()
+    if n and quarantine:
+        append_rows(rejected, quarantine)
+    return n
 
 
 def upsert_forecasts(table: ParquetTable, new: DataFrame) -> None:
     """Replace stored forecasts ticker by ticker; each ticker lives in one bucket
     partition, so its old rows and new rows are swapped together."""
-    merge_touched(table, new.select(*table.layout.columns), replace_forecasts)
+    with persisted(new.select(*table.layout.columns)) as rows:
+        merge_touched(table, rows, replace_forecasts)
 
 
 def purge(table: ParquetTable) -> None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.prices import is_missing
@@ -236,11 +236,16 @@ def chart_dataset(history: DataFrame, realtime: DataFrame, analysis: DataFrame,
     price) and, unless the range is 1d, the stored forecast."""
     as_of = local_date_of(now, tz)
     series = price_series_points(history, realtime, as_of, range_name, tz, symbols)
-    live = series_last_point(series) if session_open_at(now, "browser") else last_price(realtime, as_of, tz, symbols)
-    price = series.select("ticker", F.lit("price").alias("series"), F.col("window_start").alias("x"),
-                          F.col("close_price").alias("y"))
-    out = price.unionByName(live.select("ticker", F.lit("live").alias("series"), F.col("window_start").alias("x"),
-                                        F.col("close_price").alias("y")))
+    point = [F.col("window_start").alias("x"), F.col("close_price").alias("y")]
+    if session_open_at(now, "browser"):  # the last point of each series appears twice, from one pass
+        latest_first = Window.partitionBy("ticker").orderBy((F.col("source") == "intraday").desc(), F.desc("window_start"))
+        kinds = F.when(F.row_number().over(latest_first) == 1, F.array(F.lit("price"), F.lit("live"))).otherwise(
+            F.array(F.lit("price")))
+        out = series.withColumn("kinds", kinds).select("ticker", F.explode("kinds").alias("series"), *point)
+    else:
+        live = last_price(realtime, as_of, tz, symbols)
+        out = series.select("ticker", F.lit("price").alias("series"), *point).unionByName(
+            live.select("ticker", F.lit("live").alias("series"), *point))
     if range_name != "1d":
         fc = _symbols(analysis, symbols).select("ticker", F.lit("forecast").alias("series"),
                                                 local_midnight(F.col("forecast_date"), tz).alias("x"),

@@ -20,7 +20,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.timefmt import LOCAL_TZ, leading_date
+from tickwise.functions.timefmt import LOCAL_TZ, day_bounds, leading_date
 from tickwise.operators import forecast as FC
 from tickwise.operators.feed import day_bars
 from tickwise.operators.history import readjust_history
@@ -44,9 +44,13 @@ def history_updates(vendor: DataFrame, symbol_list: DataFrame, as_of: date | Non
 
 def daily_ingest_job(symbol_list: DataFrame, vendor: DataFrame, history: ParquetTable, as_of: date,
                      quarantine: str) -> None:
-    """Load one session's landed bars of the listed tickers into stored history."""
-    # rows that belong to this session, or to no readable session at all
-    session = vendor.where(session_prefilter(as_of) | leading_date(F.col("Date")).isNull())
+    """Load one session's landed bars of the listed tickers into stored history.
+
+    Rows without a readable date are set aside by the load of the day they were fetched.
+    """
+    start, end = day_bounds(as_of)
+    fetched_today = (F.col("fetched_at") >= F.lit(start)) & (F.col("fetched_at") < F.lit(end))
+    session = vendor.where(session_prefilter(as_of) | (fetched_today & leading_date(F.col("Date")).isNull()))
     append_rows(daily_load_quarantine(session).withColumn("load_date", F.lit(as_of)), quarantine)
     upsert_history(history, history_updates(vendor, symbol_list, as_of).drop("fetched_at"))
 

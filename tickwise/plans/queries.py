@@ -27,7 +27,7 @@ from tickwise.operators import history as H
 from tickwise.operators import quotes as Q
 from tickwise.operators import series as SR
 from tickwise.operators import vendor as V
-from tickwise.operators.merge import purge, purge_before, upsert_history, upsert_intraday
+from tickwise.operators.merge import persisted, purge, purge_before, upsert_history, upsert_intraday
 from tickwise.plans import jobs
 from tickwise.sources.tables import (analysis_table, append_rows, history_table, new_run_folder, read_given,
                                      realtime_table)
@@ -301,8 +301,8 @@ def intraday_upsert(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> DataF
     """Window bars over all messages, merged as one batch into a copy of the intraday table."""
     run = new_run_folder(spark, "intraday_upsert")
     table = _realtime_copy(spark, root, run)
-    upsert_intraday(table, Q.window_bars(Q.ticks(_t(spark, root, "quote_messages"), tz)),
-                    quarantine=f"{run}/quarantine")
+    with persisted(Q.window_bars(Q.ticks(_t(spark, root, "quote_messages"), tz))) as bars:
+        upsert_intraday(table, bars, quarantine=f"{run}/quarantine")
     return table.read()
 
 
