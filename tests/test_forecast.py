@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickwise.functions.trend_model import business_days_after, fit_series, predict
-from tickwise.operators.forecast import business_day_horizon, forecast_backtest, forecast_by_ticker, training_series
+from tickwise.operators.forecast import (business_day_horizon, forecast_backtest, forecast_by_ticker, forecast_choice,
+                                         training_series)
 from tickwise.plans import queries as Q
 from tickwise.sources.tables import read_given
 
@@ -116,3 +117,24 @@ def test_backtest_equals_a_forecast_from_the_rows_known_then(spark):
     for r in got:
         assert r.yhat_lower <= r.yhat <= r.yhat_upper
         assert r.last_close == closes[max(k for k in closes if k[0] == r.ticker and k[1] <= r.cutoff)]
+
+
+@pytest.mark.parametrize(("closes", "model"), [
+    ([5.0 + 0.5 * i for i in range(60)], "trend"),
+    ([3.0] * 40, "last"),
+    ([1.0, 2.0, None], "season"),
+    ([None, 2.0], None),
+])
+def test_the_method_with_the_least_error_is_chosen(spark, closes, model):
+    start = date(2025, 1, 6)
+    series = spark.createDataFrame([("A", start + timedelta(days=i), c) for i, c in enumerate(closes)],
+                                   "ticker string, ds date, y double")
+    rows = sorted(forecast_choice(series).collect(), key=lambda r: r.ds)
+    assert {r.model for r in rows} == ({model} if model else set()) and len(rows) == (7 if model else 0)
+    if model == "trend":
+        assert rows[0].mae_trend < 1e-9 < rows[0].mae_last
+        assert all(abs(r.yhat - 5 - 0.5 * (r.ds - start).days) < 1e-6 for r in rows)
+    if model == "last":
+        assert rows[0].mae_last == 0 and {r.yhat for r in rows} == {3.0}
+    if model == "season":
+        assert rows[0].mae_last is None and all(np.isfinite(r.yhat) for r in rows)

@@ -1,4 +1,4 @@
-"""The quote feed as a whole: its health per ticker, and the day's bar it ends with."""
+"""The quote feed as a whole: its health per ticker, its candles, and the day's bar it ends with."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.prices import is_missing, nan_to_null, volume_truncated
-from tickwise.functions.timefmt import LOCAL_TZ, day_bounds
+from tickwise.functions.timefmt import LOCAL_TZ, day_bounds, floor_to_seconds, local_clock
 from tickwise.operators.quotes import ticks
 
 LATE_AFTER = "10 minutes"
@@ -57,6 +57,33 @@ def feed_report(messages: DataFrame, listed: DataFrame, tz: str = LOCAL_TZ, late
                          F.coalesce("n_late", none).alias("n_late"), "first_arrival", "last_arrival", "max_silence_s")
 
 
+def complete_ticks(messages: DataFrame, tz: str = LOCAL_TZ, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Ticks with both close and volume."""
+    return ticks(messages, tz, keep).where(~is_missing(F.col("close")) & ~is_missing(F.col("volume")))
+
+
+def candles(messages: DataFrame, tz: str = LOCAL_TZ, minutes: int = 5) -> DataFrame:
+    """Price candles with the volume truly traded in each.
+
+    Quotes carry the running total of their local day. A candle's volume is what it adds
+    to the greatest total of the earlier candles of that day, so redelivered and late
+    quotes add nothing twice. Quotes are reduced to one row per candle before the days
+    are put in order.
+    """
+    start = floor_to_seconds(F.col("ts"), minutes * 60).alias("candle_start")
+    day = F.to_date(local_clock(F.col("ts"), tz)).alias("day")
+    first = F.min(F.struct("ts", (-F.col("close")).alias("close"))).alias("first")
+    per_candle = (complete_ticks(messages, tz).select("ticker", "ts", "close", "volume", start, day)
+                  .groupBy("ticker", "day", "candle_start")
+                  .agg(first, F.max(F.struct("ts", "close")).alias("last"), F.max("close").alias("high"),
+                       F.min("close").alias("low"), F.max("volume").alias("total")))
+    earlier = Window.partitionBy("ticker", "day").orderBy("candle_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.max("total").over(earlier)
+    return per_candle.select("ticker", "candle_start", (-F.col("first.close")).alias("open"), "high", "low",
+                             F.col("last.close").alias("close"),
+                             (F.greatest("total", before) - F.coalesce(before, F.lit(0.0))).alias("volume"))
+
+
 def day_bars(messages: DataFrame, listed: DataFrame, as_of: date, tz: str = LOCAL_TZ) -> DataFrame:
     """One daily bar per listed ticker: its last complete quote of the local day ``as_of``.
 
@@ -65,9 +92,8 @@ def day_bars(messages: DataFrame, listed: DataFrame, as_of: date, tz: str = LOCA
     """
     start, end = day_bounds(as_of, tz)
     place = ("timestamp", "partition", "offset")
-    quotes = (ticks(messages, tz, keep=place)
-              .where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
-                     & ~is_missing(F.col("close")) & ~is_missing(F.col("volume")))
+    quotes = (complete_ticks(messages, tz, keep=place)
+              .where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
               .join(listed.select(F.col("Ticker").alias("ticker")), "ticker", "left_semi"))
     last = F.max(F.struct("ts", *place, "open", "high", "low", "close", "volume")).alias("q")
     return quotes.groupBy("ticker").agg(last).select(

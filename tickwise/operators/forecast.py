@@ -113,6 +113,62 @@ def forecast_backtest(series: DataFrame, cutoffs: list[date], periods: int = PER
             .groupBy("ticker").applyInPandas(_backtest_group(sorted(cutoffs), periods, width), BACKTEST_SCHEMA))
 
 
+def _line(days: np.ndarray, y: np.ndarray, future: np.ndarray) -> np.ndarray:
+    """Least-squares line through the closes; those of a single day give their mean."""
+    middle = days.mean()
+    spread = np.sum((days - middle) ** 2)
+    slope = np.sum((days - middle) * (y - y.mean())) / spread if spread else 0.0
+    return y.mean() + slope * (future - middle)
+
+
+#: In the order in which equal errors are settled.
+METHODS = {
+    "last": lambda days, y, future: np.full(len(future), y[-1]),
+    "trend": _line,
+    "season": lambda days, y, future: predict(fit_series(days, y), future)[0],
+}
+CHOICE_COLUMNS = ["ticker", "ds", "model", "yhat", "mae_last", "mae_trend", "mae_season"]
+CHOICE_SCHEMA = "ticker string, ds date, model string, yhat double, mae_last double, mae_trend double, mae_season double"
+
+
+def _choice_group(periods: int, trials: int, horizon: int, min_closes: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        ds = pdf["ds"].to_numpy(dtype="datetime64[D]")
+        y = pdf["y"].to_numpy(dtype=float)
+        usable = ~np.isnan(y)
+        days, closes = ds[usable].astype("int64").astype(float), y[usable]
+        if len(closes) < 2:
+            return pd.DataFrame(columns=CHOICE_COLUMNS)
+        errors, model = dict.fromkeys(METHODS), "season"
+        if len(closes) >= min_closes:
+            cuts = [len(closes) - horizon * k for k in range(1, trials + 1)]
+            for name, method in METHODS.items():
+                misses = [np.abs(method(days[:c], closes[:c], days[c:c + horizon]) - closes[c:c + horizon]) for c in cuts]
+                errors[name] = float(np.mean(misses))
+            model = min(errors, key=errors.get)
+        future = business_days_after(ds[-1], periods)
+        yhat = METHODS[model](days, closes, future.astype("int64").astype(float))
+        return pd.DataFrame([(pdf["ticker"].iloc[0], day.item(), model, value, *errors.values())
+                             for day, value in zip(future, yhat)], columns=CHOICE_COLUMNS)
+    return run
+
+
+def forecast_choice(series: DataFrame, periods: int = PERIODS, trials: int = 4, horizon: int = 7,
+                    min_closes: int = 30) -> DataFrame:
+    """Forecast every ticker by the method with the least error on its recent closes.
+
+    ``last`` repeats the latest close, ``trend`` is a least-squares line and ``season`` the
+    full model. Trial ``k`` hides the last ``k * horizon`` usable closes and predicts the
+    first ``horizon`` of them. Tickers with fewer than ``min_closes`` closes take
+    ``season`` untried, those with fewer than two have no row. All trials of a ticker run
+    where its series is, so nothing is copied for them.
+    """
+    ship_package_by_value()
+    return (series.select("ticker", "ds", "y")
+            .groupBy("ticker").applyInPandas(_choice_group(periods, trials, horizon, min_closes), CHOICE_SCHEMA))
+
+
 def forecast_trend_only(series: DataFrame, periods: int = PERIODS) -> DataFrame:
     """Least-squares line close = a + b * t (t in days) per eligible ticker,
     evaluated on its weekday horizon. Entirely JVM-side aggregates."""

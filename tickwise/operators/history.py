@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise import schemas as S
+from tickwise.functions.prices import is_missing
 from tickwise.operators.merge import merge_touched, persisted, without_null_keys
 from tickwise.sources.tables import ParquetTable
 
@@ -92,3 +93,20 @@ def history_gaps(history: DataFrame, listed: DataFrame) -> DataFrame:
     return (gaps.join(sessions.select(F.col("session").alias("a"), F.col("date").alias("first_missing")), "a")
             .join(sessions.select(F.col("session").alias("b"), F.col("date").alias("last_missing")), "b")
             .select("ticker", "first_missing", "last_missing", (F.col("b") - F.col("a") + 1).alias("n_sessions")))
+
+
+def history_overlays(history: DataFrame, averages: tuple[int, ...] = (50, 200), year_days: int = 365) -> DataFrame:
+    """Moving averages and the one-year range at every usable close.
+
+    ``ma_<n>`` is the mean of the latest ``n`` usable closes, null while there are fewer.
+    ``high_1y`` and ``low_1y`` reach back ``year_days`` calendar days, both ends included.
+    Rows without a usable close have no row and no place in an average. All overlays share
+    one sort of each ticker's history.
+    """
+    usable = history.where(~is_missing(F.col("close"))).select("ticker", "date", "close")
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    year = Window.partitionBy("ticker").orderBy(F.unix_date("date")).rangeBetween(-year_days, 0)
+    means = [F.when(F.row_number().over(by_date) >= n, F.avg("close").over(by_date.rowsBetween(1 - n, 0))).alias(f"ma_{n}")
+             for n in averages]
+    return usable.select("ticker", "date", "close", *means, F.max("close").over(year).alias("high_1y"),
+                         F.min("close").over(year).alias("low_1y"))

@@ -21,11 +21,14 @@ from tickwise.sources.tables import ParquetTable, append_rows
 KEEP_ON_MATCH = ("min_open", "window_end")
 
 
+def merge_rows(target: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
+    """Updated keys take all values from the update; other rows stay."""
+    kept = target.join(updates.select(*key), key, "left_anti")
+    return kept.select(*target.columns).unionByName(updates.select(*target.columns))
+
+
 def merge_history(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Updated keys take all five values from the update; other rows stay."""
-    cols = [f.name for f in S.STOCK_HISTORY.fields]
-    kept = target.join(updates.select(*S.HISTORY_KEY), S.HISTORY_KEY, "left_anti")
-    return kept.select(*cols).unionByName(updates.select(*cols))
+    return merge_rows(target, updates, S.HISTORY_KEY)
 
 
 def insert_missing(target: DataFrame, rows: DataFrame) -> DataFrame:
@@ -110,6 +113,12 @@ def upsert_history(table: ParquetTable, updates: DataFrame) -> None:
         merge_touched(table, rows, merge_history)
 
 
+def upsert_rows(table: ParquetTable, updates: DataFrame) -> None:
+    """Merge updates into any stored table by its key; they are unique by it."""
+    with persisted(updates.select(*table.layout.columns)) as rows:
+        merge_touched(table, rows, lambda stored, new: merge_rows(stored, new, list(table.layout.key)))
+
+
 def insert_history(table: ParquetTable, rows: DataFrame) -> None:
     """Add daily bars whose (date, ticker) history lacks; stored bars stay as they are."""
     with persisted(without_null_keys(rows, S.HISTORY_KEY).select(*table.layout.columns)) as new:

@@ -3,6 +3,7 @@
 * daily load: ticker list + landed vendor bars of one session -> stored history;
 * backfill: every landed session for the listed tickers in one run;
 * readjustment: every landed session, older bars rescaled to its prices;
+* archive: topic -> five-minute candles that outlast the intraday table;
 * day close: last quotes of the day -> provisional daily bars;
 * producer: latest vendor bar per listed ticker -> validated quotes -> topic;
 * consumer: topic -> 10-second window bars -> stored intraday table;
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.timefmt import LOCAL_TZ, day_bounds, leading_date
 from tickwise.operators import forecast as FC
-from tickwise.operators.feed import day_bars
+from tickwise.operators.feed import candles, day_bars
 from tickwise.operators.history import readjust_history
-from tickwise.operators.merge import insert_history, upsert_forecasts, upsert_history
+from tickwise.operators.merge import insert_history, upsert_forecasts, upsert_history, upsert_rows
 from tickwise.operators.vendor import (daily_load_quarantine, latest_bar, listed_symbols, quote_encode,
                                        quote_rejects, quotes_valid, session_prefilter, vendor_bars_dedup)
 from tickwise.sources.tables import ParquetTable, append_rows
@@ -77,6 +78,16 @@ def day_close_job(messages: DataFrame, symbol_list: DataFrame, history: ParquetT
     insert_history(history, day_bars(messages, listed_symbols(symbol_list), as_of, tz))
 
 
+def intraday_archive_job(messages: DataFrame, archive: ParquetTable, tz: str = LOCAL_TZ) -> None:
+    """Keep the topic's quotes as candles after the intraday table is emptied."""
+    upsert_rows(archive, candles(messages, tz))
+
+
+def forecast_choice_job(history: DataFrame, target: str, periods: int = FC.PERIODS) -> None:
+    """Store forecasts by the method that did best on each ticker's recent closes."""
+    FC.forecast_choice(FC.training_series(history), periods).write.mode("overwrite").parquet(target)
+
+
 def quote_producer_job(symbol_list: DataFrame, vendor: DataFrame, topic: Topic, now: datetime, rejects: str,
                        tz: str = LOCAL_TZ, max_records: int = MAX_RECORDS_PER_TRIGGER) -> None:
     """Publish one quote per listed ticker with a usable latest bar; report the rest."""

@@ -29,10 +29,11 @@ from tickwise.operators import series as SR
 from tickwise.operators import vendor as V
 from tickwise.operators.merge import persisted, purge, purge_before, upsert_history, upsert_intraday
 from tickwise.plans import jobs
-from tickwise.sources.tables import (analysis_table, append_rows, history_table, new_run_folder, read_given,
+from tickwise.sources.tables import (analysis_table, append_rows, candle_table, history_table, new_run_folder, read_given,
                                      realtime_table)
 from tickwise.sources.topic import (MAX_RECORDS_PER_TRIGGER, folder_topic, land_records, publish, read_topic,
                                     read_topic_stream, skip_present)
+from tickwise.streaming.alerts import read_alerts, run_alerts
 from tickwise.streaming.bars import (StreamRun, bar_updates, last_updates, run_intraday_stream,
                                      write_updates_stream)
 from tickwise.streaming.change_feed import read_changes, run_change_feed
@@ -174,6 +175,10 @@ def live_price(spark: SparkSession, root: str, now: datetime = LIVE_NOW, tz: str
     return SR.live_price(_t(spark, root, "stock_realtime"), now, tz)
 
 
+def history_overlays(spark: SparkSession, root: str) -> DataFrame:
+    return H.history_overlays(_t(spark, root, "stock_history"))
+
+
 def day_movers(spark: SparkSession, root: str, as_of: date = AS_OF, tz: str = LOCAL_TZ) -> DataFrame:
     return SR.day_movers(_t(spark, root, "stock_realtime"), _t(spark, root, "stock_history"), as_of, tz)
 
@@ -225,6 +230,13 @@ def forecast_backtest(spark: SparkSession, root: str, cutoffs=QUARTER_ENDS, peri
     return FC.forecast_backtest(FC.training_series(_t(spark, root, "stock_history")), list(cutoffs), periods)
 
 
+def forecast_choice_job(spark: SparkSession, root: str, periods: int = FC.PERIODS) -> DataFrame:
+    """Forecasts by each ticker's best method, stored and read back."""
+    target = new_run_folder(spark, "forecast_choice_job") + "/forecasts"
+    jobs.forecast_choice_job(_t(spark, root, "stock_history"), target, periods)
+    return spark.read.schema(FC.CHOICE_SCHEMA).parquet(target)
+
+
 def forecast_trend_only(spark: SparkSession, root: str, periods: int = FC.PERIODS) -> DataFrame:
     return FC.forecast_trend_only(FC.training_series(_t(spark, root, "stock_history")), periods)
 
@@ -284,6 +296,14 @@ def day_close_job(spark: SparkSession, root: str, as_of: date = AS_OF, tz: str =
     return table.read()
 
 
+def intraday_archive_job(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> DataFrame:
+    """Five-minute candles of all quotes, merged into a new archive and read back."""
+    run = new_run_folder(spark, "intraday_archive_job")
+    archive = candle_table(spark, f"{run}/candles").create(spark.createDataFrame([], S.CANDLES))
+    jobs.intraday_archive_job(_t(spark, root, "quote_messages"), archive, tz)
+    return archive.read()
+
+
 def history_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Date ranges that stored history lacks for listed tickers."""
     return H.history_gaps(_t(spark, root, "stock_history"), V.listed_symbols(_t(spark, root, "symbol_list")))
@@ -469,6 +489,14 @@ def intraday_stream_until(spark: SparkSession, root: str, as_of: date = AS_OF, t
     return table.read()
 
 
+def year_extreme_alerts(spark: SparkSession, root: str, as_of: date = AS_OF, tz: str = LOCAL_TZ) -> DataFrame:
+    """First quotes of the day beyond the past year's closes, from a stream of the topic."""
+    run = new_run_folder(spark, "year_extreme_alerts")
+    topic = _landed_topic(spark, root, run)
+    run_alerts(spark, topic, _t(spark, root, "stock_history"), as_of, f"{run}/alerts", f"{run}/checkpoint", tz)
+    return read_alerts(spark, f"{run}/alerts")
+
+
 def price_change_feed_stream(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> DataFrame:
     """The consumer writes its per-batch update log; a second stream turns the log
     into price changes with per-ticker state."""

@@ -83,6 +83,16 @@ STOCK_ANALYSIS = T.StructType([
 ])
 ANALYSIS_KEY = ["ticker", "forecast_date"]
 
+CANDLES = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("candle_start", T.TimestampType()),
+    T.StructField("open", T.DoubleType()),
+    T.StructField("high", T.DoubleType()),
+    T.StructField("low", T.DoubleType()),
+    T.StructField("close", T.DoubleType()),
+    T.StructField("volume", T.DoubleType()),
+])
+
 # A chart point: a daily close (source 'history') or a window close ('intraday').
 POINT_COLUMNS = ["ticker", "source", "window_start", "close_price"]
 

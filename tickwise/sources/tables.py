@@ -61,6 +61,11 @@ ANALYSIS = Layout(
     lambda: F.pmod(F.xxhash64("ticker"), F.lit(ANALYSIS_BUCKETS)).cast("int"),
 )
 
+CANDLES = Layout(
+    S.CANDLES, ("ticker", "candle_start"), "month", T.IntegerType(),
+    lambda: (F.year("candle_start") * 100 + F.month("candle_start")).cast("int"),
+)
+
 
 def read_given(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table ``<root>/<name>.parquet`` with its declared schema."""
@@ -194,6 +199,10 @@ def analysis_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, ANALYSIS)
 
 
+def candle_table(spark: SparkSession, path: str) -> ParquetTable:
+    return ParquetTable(spark, path, CANDLES)
+
+
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a Parquet folder (quarantine and reject tables)."""
     writer = df.write.mode("append")
