@@ -7,9 +7,10 @@ its own (optimal densification: Shrivastava, "Optimal Densification for Fast and
 Minwise Hashing", 2017).
 
 Signatures are cut into bands, and documents with an equal band share a bucket. The pairs
-of a bucket form a star: every member is compared with the first one only. Within a
-bucket, members that the stars leave in different groups are then compared too, so no
-link is lost to the choice of a centre. Each comparison reads both texts whole.
+of a bucket form a star: every member is compared with the first one only. What the
+comparisons tell about the members' shingles then bounds how similar two of them can be.
+Where the bound allows a link between different groups, they are compared too, so no link
+is lost to the choice of a centre. Each comparison reads both texts whole.
 """
 
 from __future__ import annotations
@@ -31,11 +32,9 @@ BANDS = 32
 BAND_BINS = 6
 BINS = BANDS * BAND_BINS
 AT_ONCE = 1 << 20
-#: Two texts at 0.8 differ in 19 of the 192 sketch bits on average; over 45 bits the chance is below one in a million.
-SKETCH_LIMIT = 45
 
 #: One row per text, from ``signatures``.
-SIGNATURE = "id_row long, n_shingles long, print binary, bands array<long>, sketch array<long>"
+SIGNATURE = "id_row long, n_shingles long, print binary, bands array<long>"
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
@@ -80,46 +79,77 @@ def signatures(shingle_words: int):
             rows = []
             for hashes in shingle_sets(batch.column("text"), shingle_words):
                 if not len(hashes):
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None))
                     continue
                 values = mixed(signature(hashes, order) + np.arange(BINS, dtype=np.uint64))
                 bands = salts.copy()
                 for column in values.reshape(BANDS, BAND_BINS).T:
                     bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + column)
-                sketch = np.packbits((values & np.uint64(1)).astype(bool)).view(np.int64)
-                rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), bands.view(np.int64), sketch))
-            sizes, prints, bands, sketches = zip(*rows) if rows else ((), (), (), ())
+                rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), bands.view(np.int64)))
+            sizes, prints, bands = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id_row"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                ["id_row", "n_shingles", "print", "bands", "sketch"])
+                 pa.array(bands, pa.list_(pa.int64()))],
+                ["id_row", "n_shingles", "print", "bands"])
     return run
 
 
-def linked(percent: int, shingle_words: int, text_a: Column, text_b: Column) -> Column:
-    """Whether the shingle sets of two texts share ``percent`` of their union or more."""
+def reach(percent: int, common: Column, sizes: Column) -> Column:
+    """Whether sets with ``common`` elements in common and ``sizes`` in total are similar."""
+    return common * (100 + percent) >= sizes * percent
+
+
+def measured(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """``(a, b, n_a, n_b, common, extra)`` of row pairs: set sizes, common shingles, and those of ``b`` alone."""
     def batches(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for a, b in columns:
-            answers = []
+            rows = []
             for x, y in zip(shingle_sets(a, shingle_words), shingle_sets(b, shingle_words)):
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                answers.append(bool(100 * common >= percent * (len(x) + len(y) - common)) and common > 0)
-            yield pa.array(answers, pa.bool_())
-    return F.arrow_udf(batches, "boolean")(text_a, text_b)
-
+                extra = np.setdiff1d(y, x, assume_unique=True)
+                rows.append((len(x), len(y), len(y) - len(extra), extra.view(np.int64)))
+            n_a, n_b, common, extras = zip(*rows) if rows else ((), (), (), ())
+            yield pa.StructArray.from_arrays(
+                [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(common, pa.int64()),
+                 pa.array(extras, pa.list_(pa.int64()))], ["n_a", "n_b", "common", "extra"])
 
-def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """The pairs ``(a, b)`` of rows whose texts are similar."""
     def side(name: str) -> DataFrame:
-        return texts.select(F.col("id_row").alias(name), F.col("text").alias(f"text_{name}"))
+        return texts.select(F.col("id_row").alias(name), F.col("text").alias(f"text_{name}")).hint("merge")
 
-    both = pairs.join(side("a").hint("merge"), "a").join(side("b").hint("merge"), "b")
-    return both.where(linked(percent, shingle_words, F.col("text_a"), F.col("text_b"))).select("a", "b")
+    answer = F.arrow_udf(batches, "n_a long, n_b long, common long, extra array<long>")
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.select("a", "b", answer("text_a", "text_b").alias("m")).select("a", "b", "m.*")
 
 
-def sizes_allow(x: Column, y: Column, percent: int) -> Column:
-    """Sets whose sizes differ more cannot reach the similarity."""
-    return F.least(x, y) * 100 >= F.greatest(x, y) * percent
+def missed_pairs(stars: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of members of one star that may be similar but are in different groups.
+
+    One of the two, ``x``, is not similar to the centre. What both share lies in the centre
+    or among the shingles that the centre lacks. Shared shingles of the second kind are
+    found by a join on them and counted. Without any, ``y`` must be smaller than the
+    centre, and few sizes are left for it. So most members need no comparison.
+    """
+    members = (stars.select("a", F.col("b").alias("member"), F.col("n_a").alias("n_centre"), F.col("n_b").alias("n"),
+                            "common", "extra")
+               .join(groups, "member", "left").withColumn("component", F.coalesce("component", "member"))
+               .withColumn("near", reach(percent, F.col("common"), F.col("n") + F.col("n_centre"))))
+
+    def side(name: str, *more: Column) -> DataFrame:
+        rows = members.where(~F.col("near")) if name == "x" else members
+        return rows.select("a", F.struct("member", "n", "common", "component", "near").alias(name), *more)
+
+    smallest = F.ceil(F.col("n") * percent / 100)
+    largest = F.least(F.floor(F.col("common") * (100 + percent) / percent) - F.col("n"), F.col("n_centre") - 1)
+    sizes = F.when(smallest <= largest, F.sequence(smallest, largest))
+    by_size = (side("x", F.explode(sizes).alias("size")).join(side("y", F.col("n").alias("size")), ["a", "size"])
+               .select("x", "y", F.lit(0).cast("long").alias("shared")))
+    extra = F.explode("extra").alias("shingle")
+    by_shingle = (side("x", extra).join(side("y", extra), ["a", "shingle"])
+                  .where((F.col("x.component") != F.col("y.component")) & (F.col("y.near") | (F.col("x.member") < F.col("y.member"))))
+                  .groupBy("a", "x", "y").agg(F.count("*").alias("shared")).select("x", "y", "shared"))
+    most = F.least("x.common", "y.common") + F.col("shared")
+    return (by_size.unionByName(by_shingle)
+            .where((F.col("x.component") != F.col("y.component")) & reach(percent, most, F.col("x.n") + F.col("y.n")))
+            .select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
@@ -145,34 +175,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # equal sets have one representative, so copies do not fill the buckets
     same = F.min("id_row").alias("member")
     sets = staging.table(signed.where("n_shingles > 0").groupBy("print").agg(
-        same, F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
+        same, F.first("bands").alias("bands")))
 
-    keyed = sets.select("member", "n", F.explode("bands").alias("bucket"))
-    centres = (keyed.groupBy("bucket").agg(F.min(F.struct("member", "n")).alias("centre"), F.count("*").alias("members"))
-               .where("members > 1"))
-    starred = staging.table(keyed.join(centres, "bucket").select("bucket", "member", "n", "centre"))
+    keyed = sets.select("member", F.explode("bands").alias("bucket"))
+    centres = keyed.groupBy("bucket").agg(F.min("member").alias("centre"), F.count("*").alias("members")).where("members > 1")
+    starred = staging.table(keyed.join(centres, "bucket").select("member", "centre").distinct())
     shared = starred.select(F.col("member").alias("id_row")).distinct()
     texts = staging.table(rows.select("id_row", "text").join(shared.hint("merge"), "id_row", "left_semi"))
 
-    star = starred.where((F.col("member") != F.col("centre.member")) & sizes_allow(F.col("n"), F.col("centre.n"), percent))
-    compared = staging.table(star.select(F.col("centre.member").alias("a"), F.col("member").alias("b")).distinct())
-    links = staging.table(confirmed(compared, texts, percent, shingle_words))
-    groups = connected_components(links, staging).withColumnRenamed("node", "member")
-
-    # buckets that still hold several groups: compare members of different groups
-    placed = (starred.select("bucket", "member", "n").join(groups, "member", "left")
-              .withColumn("component", F.coalesce("component", "member")))
-    mixed_buckets = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_ = staging.table(placed.join(mixed_buckets.select("bucket"), "bucket", "left_semi")
-                          .join(sets.select("member", "sketch"), "member"))
-    x, y = open_.alias("x"), open_.alias("y")
-    differing = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(BINS // 64)), F.lit(0))
-    apart = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.member") < F.col("y.member"))
-                   & (F.col("x.component") != F.col("y.component"))
-                   & sizes_allow(F.col("x.n"), F.col("y.n"), percent) & (differing <= SKETCH_LIMIT))
-    rest = apart.select(F.col("x.member").alias("a"), F.col("y.member").alias("b")).distinct()
-    rest = staging.table(rest.join(compared, ["a", "b"], "left_anti"))
-    more = confirmed(rest, texts, percent, shingle_words)
+    pairs = starred.where(F.col("member") != F.col("centre")).select(F.col("centre").alias("a"), F.col("member").alias("b"))
+    stars = staging.table(measured(pairs.distinct(), texts, shingle_words))
+    similar = reach(percent, F.col("common"), F.col("n_a") + F.col("n_b"))
+    links = stars.where(similar).select("a", "b")
+    groups = staging.table(connected_components(links, staging).withColumnRenamed("node", "member"))
+
+    missed = staging.table(missed_pairs(stars, groups, percent))
+    more = measured(missed, texts, shingle_words).where(similar).select("a", "b")
     groups = connected_components(links.unionByName(more), staging).withColumnRenamed("node", "member")
 
     of_set = staging.table(sets.select("print", "member").join(groups, "member", "left")
