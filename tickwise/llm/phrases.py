@@ -26,7 +26,7 @@ from tickwise.functions.shipping import ship_package_by_value
 from tickwise.llm.hashing import IS_SPACE, mixed, slices, span_hashes, utf8, word_spans
 from tickwise.llm.staging import Staging
 
-SHARDS = 4
+SHARDS = 8
 MAP_BITS = 1 << 26
 AT_ONCE = 1 << 22
 
