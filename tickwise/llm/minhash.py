@@ -120,36 +120,25 @@ def measured(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
     return both.select("a", "b", answer("text_a", "text_b").alias("m")).select("a", "b", "m.*")
 
 
-def missed_pairs(stars: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of members of one star that may be similar but are in different groups.
+def missed_pairs(starred: DataFrame, stars: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that share a bucket and may be similar, but are in different groups.
 
-    One of the two, ``x``, is not similar to the centre. What both share lies in the centre
-    or among the shingles that the centre lacks. Shared shingles of the second kind are
-    found by a join on them and counted. Without any, ``y`` must be smaller than the
-    centre, and few sizes are left for it. So most members need no comparison.
+    What two members share lies in their bucket's centre or among the shingles that the
+    centre lacks. The first part is at most what either shares with the centre, the second
+    is counted within the join. Pairs that stay below the similarity even so are not made.
     """
-    members = (stars.select("a", F.col("b").alias("member"), F.col("n_a").alias("n_centre"), F.col("n_b").alias("n"),
-                            "common", "extra")
-               .join(groups, "member", "left").withColumn("component", F.coalesce("component", "member"))
-               .withColumn("near", reach(percent, F.col("common"), F.col("n") + F.col("n_centre"))))
-
-    def side(name: str, *more: Column) -> DataFrame:
-        rows = members.where(~F.col("near")) if name == "x" else members
-        return rows.select("a", F.struct("member", "n", "common", "component", "near").alias(name), *more)
-
-    smallest = F.ceil(F.col("n") * percent / 100)
-    largest = F.least(F.floor(F.col("common") * (100 + percent) / percent) - F.col("n"), F.col("n_centre") - 1)
-    sizes = F.when(smallest <= largest, F.sequence(smallest, largest))
-    by_size = (side("x", F.explode(sizes).alias("size")).join(side("y", F.col("n").alias("size")), ["a", "size"])
-               .select("x", "y", F.lit(0).cast("long").alias("shared")))
-    extra = F.explode("extra").alias("shingle")
-    by_shingle = (side("x", extra).join(side("y", extra), ["a", "shingle"])
-                  .where((F.col("x.component") != F.col("y.component")) & (F.col("y.near") | (F.col("x.member") < F.col("y.member"))))
-                  .groupBy("a", "x", "y").agg(F.count("*").alias("shared")).select("x", "y", "shared"))
-    most = F.least("x.common", "y.common") + F.col("shared")
-    return (by_size.unionByName(by_shingle)
-            .where((F.col("x.component") != F.col("y.component")) & reach(percent, most, F.col("x.n") + F.col("y.n")))
-            .select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b")).distinct())
+    members = (starred.join(stars.select(F.col("a").alias("centre"), F.col("b").alias("member"), F.col("n_b").alias("n"),
+                                         "common", "extra"), ["centre", "member"])
+               .join(groups, "member", "left").withColumn("component", F.coalesce("component", "member")))
+    several = members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    members = members.join(several.select("bucket"), "bucket", "left_semi")
+    x, y = members.alias("x"), members.alias("y")
+    sizes = F.col("x.n") + F.col("y.n")
+    most = F.least("x.common", "y.common") + F.size(F.array_intersect("x.extra", "y.extra"))
+    return (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.member") < F.col("y.member"))
+                   & (F.col("x.component") != F.col("y.component"))
+                   & reach(percent, F.least("x.n", "y.n"), sizes) & reach(percent, most, sizes))
+            .select(F.col("x.member").alias("a"), F.col("y.member").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
@@ -179,7 +168,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     keyed = sets.select("member", F.explode("bands").alias("bucket"))
     centres = keyed.groupBy("bucket").agg(F.min("member").alias("centre"), F.count("*").alias("members")).where("members > 1")
-    starred = staging.table(keyed.join(centres, "bucket").select("member", "centre").distinct())
+    starred = staging.table(keyed.join(centres, "bucket").select("bucket", "member", "centre"))
     shared = starred.select(F.col("member").alias("id_row")).distinct()
     texts = staging.table(rows.select("id_row", "text").join(shared.hint("merge"), "id_row", "left_semi"))
 
@@ -189,7 +178,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = stars.where(similar).select("a", "b")
     groups = staging.table(connected_components(links, staging).withColumnRenamed("node", "member"))
 
-    missed = staging.table(missed_pairs(stars, groups, percent))
+    missed = staging.table(missed_pairs(starred, stars, groups, percent))
     more = measured(missed, texts, shingle_words).where(similar).select("a", "b")
     groups = connected_components(links.unionByName(more), staging).withColumnRenamed("node", "member")
 
