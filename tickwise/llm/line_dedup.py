@@ -1,36 +1,34 @@
-"""Near-duplicate lines across a corpus by MinHash, with built-in functions only.
-
-A line is the set of its 5-character shingles. Its signature holds 16 minima of the
-shingle hashes, each under another exclusive-or permutation. Sixteen values are the
-points of the affine plane of order 4, whose 20 lines of 4 points are the bands: two
-bands share one value at most, and two signatures that differ in up to 6 values still
-agree on some band. Pairs that share a band are verified by the exact Jaccard
-similarity of their shingles. Linked lines form components, of which the first
-occurrence stays.
+"""Near-duplicate lines across a corpus by MinHash.
+
+A line is the set of its 5-character shingles. Its signature holds 96 minima of the
+shingle hashes, each under another exclusive-or permutation, cut into 16 bands of 6.
+Two lines with a similarity of 0.8 agree on a band in 99 of 100 cases, while unrelated
+lines, which share frequent shingles, hardly ever do. Lines that share a band are
+verified by the exact Jaccard similarity of their shingles. Linked lines form
+components, of which the first occurrence stays.
 """
 
 from __future__ import annotations
 
-import random
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.shipping import ship_package_by_value
 from tickwise.llm.components import connected_components
+from tickwise.llm.hashing import mixed, slices
 from tickwise.llm.staging import Staging
 
 SHINGLE = 5
-VALUES = 16
-AT_ONCE = 4
+BANDS = 16
+BAND_VALUES = 6
+AT_ONCE = 1 << 16
 
-#: Products in the field of four elements, whose sum is exclusive-or.
-FIELD_PRODUCT = [[0, 0, 0, 0], [0, 1, 2, 3], [0, 2, 3, 1], [0, 3, 1, 2]]
-
-
-def bands() -> list[list[int]]:
-    """The lines y = s*x + c and x = c of the affine plane; point (x, y) is value 4*x + y."""
-    sloped = [[4 * x + (FIELD_PRODUCT[s][x] ^ c) for x in range(4)] for s in range(4) for c in range(4)]
-    return sloped + [[4 * c + y for y in range(4)] for c in range(4)]
+#: Of 64 sketch bits, lines with a similarity of 0.8 differ in 6.4 on average, and in more than 17 once in 10,000 pairs.
+SKETCH_BITS = 17
 
 
 def line_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -44,107 +42,131 @@ def line_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
 
 
-def last_start(code: Column) -> Column:
-    """Where the last shingle of a line in UTF-16 starts, counted in bytes from 1."""
-    return F.greatest(F.octet_length(code) - 2 * SHINGLE + 1, F.lit(1))
-
-
-def signatures(lines: DataFrame) -> DataFrame:
-    """``(line_id, weight, v0 .. v15)`` for every distinct line; among lines of one length,
-    ``weight`` grows with the number of occurrences.
-
-    Lines are cut in UTF-16, so that a shingle is a slice found without scanning.
-    Each generated row hashes a few neighbouring shingles; a line shorter than a
-    shingle is one shingle.
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit hashes of all shingles, line by line, and where each line's begin. A shorter line is one shingle."""
+    gap = "\0" * (SHINGLE - 1)
+    codes = np.frombuffer((gap.join(lines) + gap).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    lengths = np.array([len(line) for line in lines])
+    counts = np.maximum(lengths - SHINGLE + 1, 1)
+    hashes = np.zeros(len(codes) - SHINGLE + 1, np.uint64)
+    for i in range(SHINGLE):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[i:i + len(hashes)]
+    begins = np.cumsum(counts) - counts
+    places = np.cumsum(lengths + SHINGLE - 1) - lengths - SHINGLE + 1
+    at = np.arange(counts.sum()) + np.repeat(places - begins, counts)
+    return (mixed(hashes[at]) >> np.uint64(32)).astype(np.uint32), begins
+
+
+def minima(lines: list[str]) -> np.ndarray:
+    """The signature of every line, one row per value."""
+    values = np.empty((BANDS * BAND_VALUES, len(lines)), np.uint64)
+    masks = np.random.default_rng(9).integers(0, 1 << 32, len(values), np.uint32)
+    edges = np.concatenate(([0], np.cumsum([len(line) for line in lines])))
+    for first, last in slices(edges, AT_ONCE):
+        hashes, begins = shingle_hashes(lines[first:last])
+        for value, mask in zip(values, masks):
+            value[first:last] = np.minimum.reduceat(hashes ^ mask, begins)
+    return values
+
+
+def signatures(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """``(sketch, bands)`` of every line, given with its id. Repeats within a batch get nulls.
+
+    The sketch has one bit of each of the first 64 minima.
     """
-    coded = lines.select("line_id", F.encode("line", "UTF-16BE").alias("code"))
-    starts = coded.select("line_id", "code", last_start(F.col("code")).alias("last")).select(
-        "*", F.explode(F.sequence(F.lit(1), "last", F.lit(2 * AT_ONCE))).alias("at"))
-    hashes = [F.shiftrightunsigned(F.xxhash64(F.substring("code", F.least(F.col("at") + 2 * i, F.col("last")),
-                                                          F.lit(2 * SHINGLE))), 33).cast("int").alias(f"h{i}")
-              for i in range(AT_ONCE)]
-    rng = random.Random(9)
-    minima = []
-    for v in range(VALUES):
-        permutation = F.lit(rng.getrandbits(31))
-        minima.append(F.min(F.least(*[F.col(f"h{i}").bitwiseXOR(permutation) for i in range(AT_ONCE)])).alias(f"v{v}"))
-    return starts.select("line_id", *hashes).groupBy("line_id").agg(F.count("*").alias("weight"), *minima)
+    salts = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
+    for ids, lines in columns:
+        _, first = np.unique(ids.to_numpy(zero_copy_only=False), return_index=True)
+        texts = [line.decode(errors="replace") for line in lines.cast(pa.binary()).take(pa.array(first)).to_pylist()]
+        values = minima(texts)
+        sketch = np.bitwise_or.reduce((values[:64] & np.uint64(1)) << np.arange(64, dtype=np.uint64)[:, None], axis=0)
+        bands = np.repeat(salts[:, None], len(texts), axis=1)
+        for i in range(BAND_VALUES):
+            bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + values[i::BAND_VALUES])
+        keys = pa.FixedSizeListArray.from_arrays(pa.array(bands.T.ravel().view(np.int64)), BANDS).cast(pa.list_(pa.int64()))
+        place = np.full(len(ids), -1)
+        place[first] = np.arange(len(first))
+        place = pa.array(place, mask=place < 0)
+        yield pa.StructArray.from_arrays([pa.array(sketch.view(np.int64)).take(place), keys.take(place)], ["sketch", "bands"])
+
+
+def similarities(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The exact Jaccard similarity of the shingles of two lines."""
+    def shingles(line: bytes) -> set[str]:
+        text = line.decode(errors="replace")
+        return {text[i:i + SHINGLE] for i in range(max(len(text) - SHINGLE + 1, 1))}
+
+    for left, right in columns:
+        found = []
+        for a, b in zip(left.cast(pa.binary()).to_pylist(), right.cast(pa.binary()).to_pylist()):
+            x, y = shingles(a), shingles(b)
+            common = len(x & y)
+            found.append(common / (len(x) + len(y) - common))
+        yield pa.array(found, pa.float64())
+
+
+def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` of line ids whose lines are similar."""
+    a = texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
+    b = texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
+    measure = F.arrow_udf(similarities, "double")
+    return pairs.join(a, "a").join(b, "b").where(measure("line_a", "line_b") >= similarity - 1e-9).select("a", "b")
+
+
+def alike(x: str, y: str) -> Column:
+    """Whether two sketches allow the lines to be similar."""
+    return F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= SKETCH_BITS
 
 
 def band_members(signed: DataFrame) -> DataFrame:
-    """``(band, line_id, centre, edge)`` for the bands that two lines or more share.
-
-    The centre is the most frequent line of the band, from which variants mostly
-    derive; the edge is the least frequent one.
-    """
-    keys = [F.xxhash64(F.lit(i), *[F.col(f"v{p}") for p in band]) for i, band in enumerate(bands())]
-    keyed = signed.select("line_id", "weight", F.explode(F.array(*keys)).alias("band"))
-    same_band, ranked = Window.partitionBy("band"), F.struct("weight", "line_id")
-    return keyed.select("band", "line_id", F.max(ranked).over(same_band).getField("line_id").alias("centre"),
-                        F.min(ranked).over(same_band).getField("line_id").alias("edge")).where("centre <> edge")
-
-
-def shingle_hashes(code: Column) -> Column:
-    """The set of shingles of a line in UTF-16, as 64-bit hashes."""
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), last_start(code), F.lit(2)),
-                                        lambda at: F.xxhash64(F.substring(code, at, F.lit(2 * SHINGLE)))))
-
-
-def distances(pairs: DataFrame, codes: DataFrame) -> DataFrame:
-    """``(a, b, distance)``: one minus the exact Jaccard similarity of each pair's shingles."""
-    a = codes.select(F.col("line_id").alias("a"), F.col("code").alias("code_a"))
-    b = codes.select(F.col("line_id").alias("b"), F.col("code").alias("code_b"))
-    both = pairs.join(a, "a").join(b, "b").select("a", "b", shingle_hashes(F.col("code_a")).alias("x"),
-                                                  shingle_hashes(F.col("code_b")).alias("y"))
-    counted = both.select("a", "b", (F.size("x") + F.size("y")).alias("sizes"),
-                          F.size(F.array_intersect("x", "y")).alias("common"))
-    return counted.select("a", "b", (1 - F.col("common") / (F.col("sizes") - F.col("common"))).alias("distance"))
+    """``(band, line_id, sketch, centre, centre_sketch)`` for the bands that two lines or more share."""
+    # both sides of the join read one shuffle
+    keyed = signed.select("line_id", "sketch", F.explode("bands").alias("band")).repartition("band")
+    line = F.struct("line_id", "sketch")
+    shared = keyed.groupBy("band").agg(F.min(line).alias("centre"), F.max("line_id").alias("last"))
+    return (keyed.join(shared.where("centre.line_id < last"), "band")
+            .select("band", "line_id", "sketch", F.col("centre.line_id").alias("centre"),
+                    F.col("centre.sketch").alias("centre_sketch")).distinct())
 
 
-def similar_lines(lines: DataFrame, similarity: float, staging: Staging) -> DataFrame:
+def similar_lines(lines: DataFrame, signed: DataFrame, similarity: float, staging: Staging) -> DataFrame:
     """``(node, component)`` of every line that is linked to another.
 
-    Every line is first measured against the centre and the edge of its bands, which
-    joins most of a large group of variants. A second pass takes the pairs of a band
-    that are not connected yet. Jaccard distance obeys the triangle inequality, so two
-    lines whose distances to a third differ by more than the allowed distance cannot be
-    linked and are not compared.
+    First every line is compared with the centre of one of its bands, which joins most
+    of a large group of variants. Then the lines of a band that are still apart from its
+    centre are compared with those of other components, so no link is lost to the choice
+    of a centre.
     """
-    allowed = 1 - similarity + 1e-9
-    members = staging.table(band_members(signatures(lines)))
-    codes = staging.table(lines.select("line_id", "line")
+    members = staging.table(band_members(signed))
+    texts = staging.table(lines.select("line_id", "line")
                           .join(members.select("line_id").distinct(), "line_id", "left_semi")
-                          .groupBy("line_id").agg(F.encode(F.max("line"), "UTF-16BE").alias("code")))
-
-    def pair_with(end: str) -> list[Column]:
-        return [F.least("line_id", end).alias("a"), F.greatest("line_id", end).alias("b")]
-
-    ends = members.select(*pair_with("centre")).unionByName(members.select(*pair_with("edge"))).where("a < b").distinct()
-    measured = staging.table(distances(ends, codes))
-    links = measured.where(F.col("distance") <= allowed).select("a", "b")
-    components = connected_components(links, staging).withColumnRenamed("node", "line_id")
-
-    placed = members.join(components, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
-    for end in ("centre", "edge"):
-        placed = (placed.select("*", *pair_with(end)).join(measured, ["a", "b"], "left").drop("a", "b")
-                  .withColumn(f"from_{end}", F.coalesce("distance", F.lit(0.0))).drop("distance"))
-    placed = staging.table(placed.select("band", "line_id", "component", "from_centre", "from_edge"))
-    x, y = placed.alias("x"), placed.alias("y")
-    apart = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.line_id") < F.col("y.line_id"))
-                   & (F.col("x.component") != F.col("y.component"))
-                   & (F.abs(F.col("x.from_centre") - F.col("y.from_centre")) <= allowed)
-                   & (F.abs(F.col("x.from_edge") - F.col("y.from_edge")) <= allowed))
-    rest = apart.select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")).distinct()
-    more = distances(rest.join(ends, ["a", "b"], "left_anti"), codes).where(F.col("distance") <= allowed)
-    return connected_components(links.unionByName(more.select("a", "b")), staging)
+                          .dropDuplicates(["line_id"]))
+    stars = (members.where((F.col("line_id") != F.col("centre")) & alike("sketch", "centre_sketch"))
+             .groupBy(F.col("line_id").alias("b")).agg(F.min("centre").alias("a")))
+    links = staging.table(verified(stars, texts, similarity))
+    components = staging.table(connected_components(links, staging))
+
+    for line, component in (("line_id", "component"), ("centre", "centre_component")):
+        found = components.select(F.col("node").alias(line), F.col("component").alias(component))
+        members = members.join(found, line, "left").withColumn(component, F.coalesce(component, line))
+    members = staging.table(members.select("band", "line_id", "sketch", "component", "centre_component"))
+    apart = members.where("component <> centre_component").alias("x")
+    rest = apart.join(members.alias("y"), (F.col("x.band") == F.col("y.band")) & alike("x.sketch", "y.sketch")
+                      & (F.col("x.component") != F.col("y.component")))
+    more = verified(rest.select(F.least("x.line_id", "y.line_id").alias("a"),
+                                F.greatest("x.line_id", "y.line_id").alias("b")).distinct(), texts, similarity)
+    return connected_components(links.unionByName(more), staging)
 
 
 def repeated_positions(docs: DataFrame, id_column: str, text_column: str, similarity: float) -> DataFrame:
     """``(row, removed)``: the sorted numbers of the lines that each document loses."""
+    ship_package_by_value()
     staging = Staging(docs.sparkSession, "line_dedup")
     lines = line_rows(docs, id_column, text_column)
-    links = similar_lines(lines, similarity, staging)
-    places = staging.table(lines.select("id", "row", "n", "line_id"))
+    sign = F.arrow_udf(signatures, "sketch long, bands array<long>")
+    places = staging.table(lines.select("id", "row", "n", "line_id", sign("line_id", "line").alias("signature")))
+    signed = places.where("signature.bands is not null").select("line_id", "signature.*")
+    links = similar_lines(lines, signed, similarity, staging)
     repeated = (places.groupBy("line_id").agg(F.count("*").alias("places"))
                 .join(links.withColumnRenamed("node", "line_id"), "line_id", "left")
                 .where(F.col("component").isNotNull() | (F.col("places") > 1))
