@@ -63,3 +63,20 @@ def test_odd_and_missing_rows(spark, operator):
     assert operator(documents(spark, [])).count() == 0
     rows = documents(spark, ODD)
     assert operator(rows.unionByName(rows)).count() == 2 * len(ODD)
+
+
+def test_groups_of_lines_equal_those_of_all_pairs(spark):
+    rng = np.random.default_rng(12)
+    lines = []
+    for start in sentences(13, 12, words=20):
+        for _ in range(40):  # a random walk away from the first line, so that the ends of a group are not similar
+            start = " ".join("z" + str(rng.integers(99)) if rng.random() < 0.03 else w for w in start.split())
+            lines.append(start)
+    sets = [{t[i:i + 5] for i in range(len(t) - 4)} for t in lines]
+    group = list(range(len(lines)))
+    linked = [(a, b) for b in range(len(lines)) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    for a, b in linked:
+        group = [group[a] if g == group[b] else g for g in group]
+    got = {r.doc_id: not r.removed for r in line_dedup.repeated_lines(documents(spark, lines)).collect()}
+    wrong = sum(got[i] != (group.index(group[i]) == i) for i in range(len(lines)))
+    assert len(linked) > 1000 and wrong <= len(lines) // 100

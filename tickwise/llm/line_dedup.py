@@ -106,11 +106,11 @@ def similarities(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Ar
 
 
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` of line ids whose lines are similar."""
+    """The rows of ``pairs`` whose lines ``a`` and ``b`` are similar."""
     a = texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
     b = texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
     measure = F.arrow_udf(similarities, "double")
-    return pairs.join(a, "a").join(b, "b").where(measure("line_a", "line_b") >= similarity - 1e-9).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(measure("line_a", "line_b") >= similarity - 1e-9).select(pairs.columns)
 
 
 def alike(x: str, y: str) -> Column:
@@ -119,43 +119,73 @@ def alike(x: str, y: str) -> Column:
 
 
 def band_members(signed: DataFrame) -> DataFrame:
-    """``(band, line_id, sketch, centre, centre_sketch)`` for the bands that two lines or more share."""
+    """``(band, line_id, centre)`` for the bands that two lines or more share."""
     # both sides of the join read one shuffle
-    keyed = signed.select("line_id", "sketch", F.explode("bands").alias("band")).repartition("band")
-    line = F.struct("line_id", "sketch")
-    shared = keyed.groupBy("band").agg(F.min(line).alias("centre"), F.max("line_id").alias("last"))
-    return (keyed.join(shared.where("centre.line_id < last"), "band")
-            .select("band", "line_id", "sketch", F.col("centre.line_id").alias("centre"),
-                    F.col("centre.sketch").alias("centre_sketch")).distinct())
+    keyed = signed.select("line_id", F.explode("bands").alias("band")).repartition("band")
+    shared = keyed.groupBy("band").agg(F.min("line_id").alias("centre"), F.max("line_id").alias("last"))
+    return keyed.join(shared.where("centre < last"), "band").select("band", "line_id", "centre").distinct()
+
+
+def merged(groups: DataFrame, pairs: DataFrame, staging: Staging) -> DataFrame:
+    """``groups`` after its components ``component_a`` and ``component_b`` of every pair are joined.
+
+    A line without a group is a component of its own.
+    """
+    edges = pairs.select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
+    wider = staging.table(connected_components(edges, staging))
+    moved = groups.join(wider.select(F.col("node").alias("component"), F.col("component").alias("root")), "component", "left")
+    alone = wider.join(groups.select("node"), "node", "left_anti")
+    return staging.table(moved.select("node", F.coalesce("root", "component").alias("component")).unionByName(alone))
+
+
+def split_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(band, own, first, last)``: the lines of bands that hold several components, each with
+    the first line of the smallest and the last one of the largest component."""
+    own = F.struct("component", "line_id", "sketch")
+    placed = (members.join(groups.withColumnRenamed("node", "line_id"), "line_id", "left")
+              .withColumn("component", F.coalesce("component", "line_id")).select("band", own.alias("own")))
+    ends = placed.groupBy("band").agg(F.min("own").alias("first"), F.max("own").alias("last"))
+    return placed.join(ends.where("first.component < last.component"), "band")
+
+
+def open_pairs(x: str, y: str) -> list[Column]:
+    """The columns of a pair of lines whose components are not joined yet."""
+    return [F.col(f"{side}.{field}").alias(name) for side, end in ((x, "a"), (y, "b"))
+            for field, name in (("line_id", end), ("component", f"component_{end}"))]
 
 
 def similar_lines(lines: DataFrame, signed: DataFrame, similarity: float, staging: Staging) -> DataFrame:
     """``(node, component)`` of every line that is linked to another.
 
     First every line is compared with the centre of one of its bands, which joins most
-    of a large group of variants. Then the lines of a band that are still apart from its
-    centre are compared with those of other components, so no link is lost to the choice
-    of a centre.
+    of a large group of variants. In bands that still hold several components, all lines
+    are compared with one line of two of these. What is apart even then is compared pair
+    by pair, so no link is lost to the choice of a centre.
     """
     members = staging.table(band_members(signed))
-    texts = staging.table(lines.select("line_id", "line")
-                          .join(members.select("line_id").distinct(), "line_id", "left_semi")
-                          .dropDuplicates(["line_id"]))
+    # a small table of its own, so that Spark can send it to the texts instead of shuffling them
+    ids = staging.table(members.select("line_id").distinct())
+    texts = staging.table(lines.select("line_id", "line").join(ids, "line_id", "left_semi").dropDuplicates(["line_id"]))
+    sketches = staging.table(signed.select("line_id", "sketch").join(ids, "line_id", "left_semi").distinct())
+    members = staging.table(members.join(sketches, "line_id").join(
+        sketches.select(F.col("line_id").alias("centre"), F.col("sketch").alias("centre_sketch")), "centre"))
+
     stars = (members.where((F.col("line_id") != F.col("centre")) & alike("sketch", "centre_sketch"))
              .groupBy(F.col("line_id").alias("b")).agg(F.min("centre").alias("a")))
-    links = staging.table(verified(stars, texts, similarity))
-    components = staging.table(connected_components(links, staging))
-
-    for line, component in (("line_id", "component"), ("centre", "centre_component")):
-        found = components.select(F.col("node").alias(line), F.col("component").alias(component))
-        members = members.join(found, line, "left").withColumn(component, F.coalesce(component, line))
-    members = staging.table(members.select("band", "line_id", "sketch", "component", "centre_component"))
-    apart = members.where("component <> centre_component").alias("x")
-    rest = apart.join(members.alias("y"), (F.col("x.band") == F.col("y.band")) & alike("x.sketch", "y.sketch")
-                      & (F.col("x.component") != F.col("y.component")))
-    more = verified(rest.select(F.least("x.line_id", "y.line_id").alias("a"),
-                                F.greatest("x.line_id", "y.line_id").alias("b")).distinct(), texts, similarity)
-    return connected_components(links.unionByName(more), staging)
+    groups = staging.table(connected_components(verified(stars, texts, similarity), staging))
+
+    split = staging.table(split_bands(members, groups))
+    to_ends = [split.where((F.col("own.component") != F.col(f"{end}.component")) & alike("own.sketch", f"{end}.sketch"))
+               .select(open_pairs("own", end)) for end in ("first", "last")]
+    groups = merged(groups, verified(to_ends[0].unionByName(to_ends[1]).distinct(), texts, similarity), staging)
+
+    split = staging.table(split_bands(members, groups))
+    x, y = split.where("own.component <> first.component").alias("x"), split.alias("y")
+    rest = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.own.component") != F.col("y.own.component"))
+                  & alike("x.own.sketch", "y.own.sketch"))
+    # a pair whose lines are both apart from the first component is found from either side
+    once = (F.col("y.own.component") == F.col("y.first.component")) | (F.col("x.own.line_id") < F.col("y.own.line_id"))
+    return merged(groups, verified(rest.where(once).select(open_pairs("x.own", "y.own")).distinct(), texts, similarity), staging)
 
 
 def repeated_positions(docs: DataFrame, id_column: str, text_column: str, similarity: float) -> DataFrame:
