@@ -230,7 +230,7 @@ def forecast_series(analysis: DataFrame, symbols=None) -> DataFrame:
 
 
 def chart_dataset(history: DataFrame, realtime: DataFrame, analysis: DataFrame, now: datetime,
-                  range_name: str = "1mo", tz: str = LOCAL_TZ, symbols=None) -> DataFrame:
+                  range_name: str | None = "1mo", tz: str = LOCAL_TZ, symbols=None) -> DataFrame:
     """Chart rows (ticker, series, x, y): the stitched price series, a live starting
     point (the series' last point inside the browser session, else today's last
     price) and, unless the range is 1d, the stored forecast."""
@@ -252,3 +252,13 @@ def chart_dataset(history: DataFrame, realtime: DataFrame, analysis: DataFrame,
                                                 F.col("yhat").alias("y"))
         out = out.unionByName(fc)
     return out
+
+
+def symbol_chart(history: DataFrame, realtime: DataFrame, analysis: DataFrame, typed: str, now: datetime,
+                 range_name: str | None = None, tz: str = LOCAL_TZ) -> DataFrame:
+    """``(series, x, y)`` for one chart request: ``chart_dataset`` of the symbol a user typed.
+
+    The text is upper-cased and then matches tickers exactly; an unknown symbol gives no
+    rows. The symbol reaches the scans as a pushed filter.
+    """
+    return chart_dataset(history, realtime, analysis, now, range_name, tz, [typed.upper()]).select("series", "x", "y")

@@ -24,6 +24,7 @@ from tickwise.functions.timefmt import LOCAL_TZ, day_bounds
 from tickwise.operators import feed as FD
 from tickwise.operators import forecast as FC
 from tickwise.operators import history as H
+from tickwise.operators import peers as P
 from tickwise.operators import quotes as Q
 from tickwise.operators import series as SR
 from tickwise.operators import vendor as V
@@ -194,6 +195,16 @@ def chart_dataset(spark: SparkSession, root: str, now: datetime = LIVE_NOW, rang
                             _t(spark, root, "stock_analysis"), now, range_name, tz)
 
 
+def symbol_chart(spark: SparkSession, root: str, typed: str = "bmz", now: datetime = LIVE_NOW,
+                 range_name: str | None = None, tz: str = LOCAL_TZ) -> DataFrame:
+    return SR.symbol_chart(_t(spark, root, "stock_history"), _t(spark, root, "stock_realtime"),
+                           _t(spark, root, "stock_analysis"), typed, now, range_name, tz)
+
+
+def return_peers(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
+    return P.return_peers(_t(spark, root, "stock_history"), as_of)
+
+
 def distinct_symbols(spark: SparkSession, root: str) -> DataFrame:
     return SR.distinct_symbols(_t(spark, root, "stock_history"))
 
