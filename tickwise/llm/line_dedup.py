@@ -11,6 +11,7 @@ components, of which the first occurrence stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ SHINGLE = 5
 BANDS = 16
 BAND_VALUES = 6
 AT_ONCE = 1 << 16
+RECENT_LINES = 64
+RECENT_BYTES = 1 << 14
 
 #: Of 64 sketch bits, lines with a similarity of 0.8 differ in 6.4 on average, and in more than 17 once in 10,000 pairs.
 SKETCH_BITS = 17
@@ -96,10 +99,11 @@ def similarities(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Ar
         text = line.decode(errors="replace")
         return {text[i:i + SHINGLE] for i in range(max(len(text) - SHINGLE + 1, 1))}
 
+    recent = lru_cache(RECENT_LINES)(shingles)  # lines that many others are compared with
     for left, right in columns:
         found = []
-        for a, b in zip(left.cast(pa.binary()).to_pylist(), right.cast(pa.binary()).to_pylist()):
-            x, y = shingles(a), shingles(b)
+        for pair in zip(left.cast(pa.binary()).to_pylist(), right.cast(pa.binary()).to_pylist()):
+            x, y = (recent(line) if len(line) <= RECENT_BYTES else shingles(line) for line in pair)
             common = len(x & y)
             found.append(common / (len(x) + len(y) - common))
         yield pa.array(found, pa.float64())
@@ -110,6 +114,7 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     a = texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
     b = texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
     measure = F.arrow_udf(similarities, "double")
+    pairs = pairs.sortWithinPartitions("b", "a")
     return pairs.join(a, "a").join(b, "b").where(measure("line_a", "line_b") >= similarity - 1e-9).select(pairs.columns)
 
 
@@ -180,11 +185,15 @@ def similar_lines(lines: DataFrame, signed: DataFrame, similarity: float, stagin
     groups = merged(groups, verified(to_ends[0].unionByName(to_ends[1]).distinct(), texts, similarity), staging)
 
     split = staging.table(split_bands(members, groups))
-    x, y = split.where("own.component <> first.component").alias("x"), split.alias("y")
+    sizes = split.groupBy("band", F.col("own.component").alias("component")).agg(F.count("*").alias("lines"))
+    main = sizes.groupBy("band").agg(F.max(F.struct("lines", "component")).getField("component").alias("main"))
+    split = split.select("band", "own").join(main, "band")
+    # most lines of a large band are in its main component, and only those outside of it look for partners
+    x, y = split.where("own.component <> main").alias("x"), split.alias("y")
     rest = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.own.component") != F.col("y.own.component"))
                   & alike("x.own.sketch", "y.own.sketch"))
-    # a pair whose lines are both apart from the first component is found from either side
-    once = (F.col("y.own.component") == F.col("y.first.component")) | (F.col("x.own.line_id") < F.col("y.own.line_id"))
+    # a pair whose lines are both outside is found from either side
+    once = (F.col("y.own.component") == F.col("y.main")) | (F.col("x.own.line_id") < F.col("y.own.line_id"))
     return merged(groups, verified(rest.where(once).select(open_pairs("x.own", "y.own")).distinct(), texts, similarity), staging)
 
 
