@@ -2,8 +2,8 @@
 
 A token's probability mixes three estimates: how often it follows the token before
 it, how often it occurs at all, and a uniform share. The weights depend on how often
-the token before it was seen. Expectation maximisation finds them on a tenth of the
-training documents, each looked at with its own counts deleted, so it is held out.
+the token before it was seen. Expectation maximisation finds them on all training
+documents, each looked at with its own counts deleted, so it is held out.
 
 Documents are cut into blocks of some million tokens. A block sends every distinct
 word and pair once, with its count, to the bucket that totals it, and gets the totals
@@ -32,9 +32,8 @@ KEYS_PER_BUCKET = 1 << 18
 #: Bytes of a key that travel. With a bucket's few keys, two share them once in a hundred million.
 KEY_BYTES = 6
 ROUNDS = 40
-TUNING_SHARE = 10
 
-BLOCK_SCHEMA = ("block long, tuning boolean, doc_id array<long>, n_tokens array<long>, learned array<boolean>, "
+BLOCK_SCHEMA = ("block long, doc_id array<long>, n_tokens array<long>, learned array<boolean>, "
                 "words binary, places binary")
 
 
@@ -47,25 +46,33 @@ def unpacked_counts(packed: bytes, n: int) -> np.ndarray:
     return np.frombuffer(packed, f"<u{len(packed) // n}").astype(np.int64) if n else np.zeros(0, np.int64)
 
 
+def planes(places: np.ndarray) -> bytes:
+    """32-bit numbers as all their lowest bytes, then all the next ones: the last are mostly 0 and take no space once compressed."""
+    return places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+
+
 def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents as distinct word hashes and each token's place among them."""
     numbers = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
-        for tuning in (False, True):
-            part = batch.filter(pa.compute.equal(batch.column("tuning"), tuning))
-            data, edges = utf8(part.column("text"))
-            for first, last in slices(edges, BLOCK_BYTES):
-                hashes, counts = word_hashes(data[edges[first]:edges[last]], edges[first:last + 1] - edges[first])
-                is_word = np.ones(len(hashes) + len(counts), bool)
-                is_word[np.cumsum(counts + 1) - 1] = False
-                tokens = np.full(len(is_word), END)
-                tokens[is_word] = hashes
-                words, places = np.unique(tokens, return_inverse=True)
-                docs = part.slice(first, last - first)
-                yield pa.RecordBatch.from_pydict({
-                    "block": [next(numbers)], "tuning": [tuning], "doc_id": [docs.column("doc_id").to_pylist()],
-                    "n_tokens": [counts + 1], "learned": [docs.column("learned").to_pylist()],
-                    "words": [words.tobytes()], "places": [places.astype("<u4").tobytes()]})
+        data, edges = utf8(batch.column("text"))
+        for first, last in slices(edges, BLOCK_BYTES):
+            hashes, counts = word_hashes(data[edges[first]:edges[last]], edges[first:last + 1] - edges[first])
+            is_word = np.ones(len(hashes) + len(counts), bool)
+            is_word[np.cumsum(counts + 1) - 1] = False
+            tokens = np.full(len(is_word), END)
+            tokens[is_word] = hashes
+            words, places, repeats = np.unique(tokens, return_inverse=True, return_counts=True)
+            order = np.argsort(-repeats, kind="stable")  # small numbers for frequent words
+            docs = batch.slice(first, last - first)
+            yield pa.RecordBatch.from_pydict({
+                "block": [next(numbers)], "doc_id": [docs.column("doc_id").to_pylist()], "n_tokens": [counts + 1],
+                "learned": [docs.column("learned").to_pylist()], "words": [words[order].tobytes()],
+                "places": [planes(np.argsort(order)[places])]})
 
 
 class Block:
@@ -75,8 +82,10 @@ class Block:
     """
 
     def __init__(self, row: dict):
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.word = np.frombuffer(row["places"], "<u4").astype(np.int64)
+        words = np.frombuffer(row["words"], np.uint64)
+        order = np.argsort(words)
+        self.words = words[order]
+        self.word = np.argsort(order)[from_planes(row["places"])]
         tokens = self.words[self.word]
         self.pairs, self.pair = np.unique(mixed(np.roll(tokens, 1) * np.uint64(0x9E3779B97F4A7C15) + tokens),
                                           return_inverse=True)
@@ -139,7 +148,7 @@ def estimates(word: np.ndarray, pair: np.ndarray, before: np.ndarray, tokens: np
 
 
 def held_out_cells(tokens: int, vocabulary: int):
-    """Task function: a histogram of the estimates of held-out tokens, to half a power of two."""
+    """Task function: a histogram of the estimates of all learned tokens by other documents, to half a power of two."""
     def other_documents(counts: np.ndarray, places: np.ndarray, document: np.ndarray) -> np.ndarray:
         _, own, repeats = np.unique(document * (places.max() + 1) + places, return_inverse=True, return_counts=True)
         return counts - repeats[own]
@@ -154,7 +163,8 @@ def held_out_cells(tokens: int, vocabulary: int):
                 bucket, chances = estimates(word, pair, np.roll(word, 1), tokens - block.sizes[block.document], vocabulary)
                 logs = -2 * np.log2(np.maximum(chances[:, :2], 2.0 ** -120))
                 level = np.where(chances[:, :2] > 0, 1 + np.round(logs), 0).astype(np.int64)
-                cells, n = np.unique((bucket * 256 + level[:, 0]) * 256 + level[:, 1], return_counts=True)
+                learned = np.array(row["learned"], bool)[block.document]
+                cells, n = np.unique(((bucket * 256 + level[:, 0]) * 256 + level[:, 1])[learned], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
     return run
@@ -215,8 +225,7 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
     staging = Staging(docs.sparkSession, "language_model")
     wanted = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
                          F.coalesce(learn, F.lit(False)).alias("learned"))
-    tuning = F.col("learned") & (F.pmod(F.xxhash64("doc_id"), F.lit(TUNING_SHARE)) == 0)
-    blocks = staging.table(wanted.withColumn("tuning", tuning).mapInArrow(word_blocks, BLOCK_SCHEMA))
+    blocks = staging.table(wanted.mapInArrow(word_blocks, BLOCK_SCHEMA))
     sizes = blocks.select(F.explode(F.arrays_zip("n_tokens", "learned")).alias("d")).select("d.*")
     everything, tokens = sizes.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)),
                                    F.coalesce(F.sum(F.when(F.col("learned"), F.col("n_tokens"))), F.lit(0))).first()
@@ -228,11 +237,11 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
     vocabulary = counted.where("kind = 1").agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
 
     answers = counted.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("kind", "bucket", "size", "counts"))).alias("answers"))
-    cells = (blocks.where("tuning").join(answers, "block")
-             .mapInArrow(held_out_cells(tokens, vocabulary), "cell long, n long")
+    answered = staging.table(blocks.join(answers, "block"))
+    cells = (answered.mapInArrow(held_out_cells(tokens, vocabulary), "cell long, n long")
              .groupBy("cell").agg(F.sum("n").alias("n")).collect())  # few: the levels of a histogram
     weights = mixture_weights(*np.array(cells, np.int64).reshape(-1, 2).T, vocabulary)
-    scored = blocks.join(answers, "block").mapInArrow(
+    scored = answered.mapInArrow(
         document_scores(tokens, vocabulary, weights),
         "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("doc_id").alias(id_column), "n_tokens", "n_known",
