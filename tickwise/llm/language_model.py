@@ -32,6 +32,7 @@ KEYS_PER_BUCKET = 1 << 18
 #: Bytes of a key that travel. With a bucket's few keys, two share them once in a hundred million.
 KEY_BYTES = 6
 ROUNDS = 40
+TOKENS_AT_ONCE = 1 << 17
 
 BLOCK_SCHEMA = ("block long, doc_id array<long>, n_tokens array<long>, learned array<boolean>, "
                 "words binary, places binary")
@@ -157,15 +158,20 @@ def held_out_cells(tokens: int, vocabulary: int):
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
-                word, pair = token_counts(row, block)
-                word = other_documents(word, block.word, block.document)
-                pair = other_documents(pair, block.pair, block.document)
-                bucket, chances = estimates(word, pair, np.roll(word, 1), tokens - block.sizes[block.document], vocabulary)
-                logs = -2 * np.log2(np.maximum(chances[:, :2], 2.0 ** -120))
-                level = np.where(chances[:, :2] > 0, 1 + np.round(logs), 0).astype(np.int64)
+                all_words, all_pairs = token_counts(row, block)
                 learned = np.array(row["learned"], bool)[block.document]
-                cells, n = np.unique(((bucket * 256 + level[:, 0]) * 256 + level[:, 1])[learned], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
+                edges = np.concatenate(([0], np.cumsum(block.sizes)))
+                for first, last in slices(edges, TOKENS_AT_ONCE):
+                    part = slice(edges[first], edges[last])
+                    document = block.document[part]
+                    word = other_documents(all_words[part], block.word[part], document)
+                    pair = other_documents(all_pairs[part], block.pair[part], document)
+                    bucket, chances = estimates(word, pair, np.roll(word, 1), tokens - block.sizes[document], vocabulary)
+                    logs = -2 * np.log2(np.maximum(chances[:, :2], 2.0 ** -120))
+                    level = np.where(chances[:, :2] > 0, 1 + np.round(logs), 0).astype(np.int64)
+                    cells = ((bucket * 256 + level[:, 0]) * 256 + level[:, 1])[learned[part]]
+                    cells, n = np.unique(cells, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
     return run
 
