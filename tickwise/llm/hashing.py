@@ -51,6 +51,13 @@ def slices(edges: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time, so that a task holds no more than one large row outside the batch."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def word_spans(data: np.ndarray, edges: np.ndarray, is_gap: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of all texts start and end. ``is_gap`` tells for each byte value whether it parts words."""
     gap = is_gap[data]

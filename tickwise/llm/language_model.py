@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.shipping import ship_package_by_value
-from tickwise.llm.hashing import mixed, slices, utf8, word_hashes
+from tickwise.llm.hashing import mixed, rows_of, slices, utf8, word_hashes
 from tickwise.llm.staging import Staging
 
 END = np.uint64(1)
@@ -53,7 +53,7 @@ def planes(places: np.ndarray) -> bytes:
 
 
 def from_planes(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,12 +86,19 @@ class Block:
         words = np.frombuffer(row["words"], np.uint64)
         order = np.argsort(words)
         self.words = words[order]
-        self.word = np.argsort(order)[from_planes(row["places"])]
+        self.word = np.argsort(order).astype(np.int32)[from_planes(row["places"])]
         tokens = self.words[self.word]
-        self.pairs, self.pair = np.unique(mixed(np.roll(tokens, 1) * np.uint64(0x9E3779B97F4A7C15) + tokens),
-                                          return_inverse=True)
+        self.pairs, pair = np.unique(mixed(np.roll(tokens, 1) * np.uint64(0x9E3779B97F4A7C15) + tokens),
+                                     return_inverse=True)
+        self.pair = pair.astype(np.int32)
         self.sizes = np.array(row["n_tokens"], np.int64)
-        self.document = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.document = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+
+    def parts(self) -> Iterator[tuple[slice, slice]]:
+        """Runs of whole documents, and of their tokens, to work on at once."""
+        edges = np.concatenate(([0], np.cumsum(self.sizes)))
+        for first, last in slices(edges, TOKENS_AT_ONCE):
+            yield slice(first, last), slice(edges[first], edges[last])
 
 
 def counted_keys(buckets: int):
@@ -99,19 +106,18 @@ def counted_keys(buckets: int):
     limits = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row)
-                learned = np.repeat(np.array(row["learned"], float), block.sizes)
-                rows = []
-                for kind, keys, places in ((1, block.words, block.word), (2, block.pairs, block.pair)):
-                    counts = np.bincount(places, learned, len(keys)).astype(np.int64)
-                    short = keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-                    edges = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
-                    rows += [(row["block"], kind, i, short[a:b].tobytes(), packed_counts(counts[a:b]))
-                             for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
-                                                 ["block", "kind", "bucket", "keys", "counts"])
+        for row in rows_of(batches):
+            block = Block(row)
+            learned = np.repeat(np.array(row["learned"], float), block.sizes)
+            rows = []
+            for kind, keys, places in ((1, block.words, block.word), (2, block.pairs, block.pair)):
+                counts = np.bincount(places, learned, len(keys)).astype(np.int64)
+                short = keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+                edges = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
+                rows += [(row["block"], kind, i, short[a:b].tobytes(), packed_counts(counts[a:b]))
+                         for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
+                                             ["block", "kind", "bucket", "keys", "counts"])
 
     return run
 
@@ -151,27 +157,24 @@ def estimates(word: np.ndarray, pair: np.ndarray, before: np.ndarray, tokens: np
 def held_out_cells(tokens: int, vocabulary: int):
     """Task function: a histogram of the estimates of all learned tokens by other documents, to half a power of two."""
     def other_documents(counts: np.ndarray, places: np.ndarray, document: np.ndarray) -> np.ndarray:
-        _, own, repeats = np.unique(document * (places.max() + 1) + places, return_inverse=True, return_counts=True)
+        _, own, repeats = np.unique(document * (int(places.max()) + 1) + places, return_inverse=True, return_counts=True)
         return counts - repeats[own]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row)
-                all_words, all_pairs = token_counts(row, block)
-                learned = np.array(row["learned"], bool)[block.document]
-                edges = np.concatenate(([0], np.cumsum(block.sizes)))
-                for first, last in slices(edges, TOKENS_AT_ONCE):
-                    part = slice(edges[first], edges[last])
-                    document = block.document[part]
-                    word = other_documents(all_words[part], block.word[part], document)
-                    pair = other_documents(all_pairs[part], block.pair[part], document)
-                    bucket, chances = estimates(word, pair, np.roll(word, 1), tokens - block.sizes[document], vocabulary)
-                    logs = -2 * np.log2(np.maximum(chances[:, :2], 2.0 ** -120))
-                    level = np.where(chances[:, :2] > 0, 1 + np.round(logs), 0).astype(np.int64)
-                    cells = ((bucket * 256 + level[:, 0]) * 256 + level[:, 1])[learned[part]]
-                    cells, n = np.unique(cells, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
+        for row in rows_of(batches):
+            block = Block(row)
+            all_words, all_pairs = token_counts(row, block)
+            learned = np.array(row["learned"], bool)[block.document]
+            for _, part in block.parts():
+                document = block.document[part].astype(np.int64)
+                word = other_documents(all_words[part], block.word[part], document)
+                pair = other_documents(all_pairs[part], block.pair[part], document)
+                bucket, chances = estimates(word, pair, np.roll(word, 1), tokens - block.sizes[document], vocabulary)
+                logs = -2 * np.log2(np.maximum(chances[:, :2], 2.0 ** -120))
+                level = np.where(chances[:, :2] > 0, 1 + np.round(logs), 0).astype(np.int64)
+                cells = ((bucket * 256 + level[:, 0]) * 256 + level[:, 1])[learned[part]]
+                cells, n = np.unique(cells, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
     return run
 
@@ -198,16 +201,17 @@ def mixture_weights(cells: np.ndarray, n: np.ndarray, vocabulary: int) -> np.nda
 def document_scores(tokens: int, vocabulary: int, weights: np.ndarray):
     """Task function: the scores of all documents of blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row)
-                word, pair = token_counts(row, block)
-                bucket, chances = estimates(word, pair, np.roll(word, 1), tokens, vocabulary)
-                starts = np.cumsum(block.sizes) - block.sizes
+        for row in rows_of(batches):
+            block = Block(row)
+            all_words, all_pairs = token_counts(row, block)
+            for docs, part in block.parts():
+                word, sizes = all_words[part], block.sizes[docs]
+                bucket, chances = estimates(word, all_pairs[part], np.roll(word, 1), tokens, vocabulary)
+                starts = np.cumsum(sizes) - sizes
                 base = np.log10((word + 0.1) / (tokens + 0.1 * (vocabulary + 1)))
                 model = np.log10(np.einsum("ij,ij->i", weights[bucket], chances))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_id"], pa.int64()), pa.array(block.sizes),
+                    [pa.array(row["doc_id"][docs], pa.int64()), pa.array(sizes),
                      *(pa.array(np.add.reduceat(v, starts)) for v in ((word > 0).astype(np.int64), base, model))],
                     ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 

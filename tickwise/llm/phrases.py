@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.shipping import ship_package_by_value
-from tickwise.llm.hashing import IS_SPACE, mixed, slices, span_hashes, utf8, word_spans
+from tickwise.llm.hashing import IS_SPACE, mixed, rows_of, slices, span_hashes, utf8, word_spans
 from tickwise.llm.staging import Staging
 
 SHARDS = 8
@@ -51,13 +51,6 @@ def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                   "vocabulary": [b"\n".join(words).decode()], "codes": [codes.tobytes()]})
 
 
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Blocks one at a time, so that a task holds no more than one of them outside the batch."""
-    for batch in batches:
-        for i in range(len(batch)):
-            yield batch.slice(i, 1).to_pylist()[0]
-
-
 def in_map(candidates: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key's bit is set; ``candidates`` holds 64 bits in each value."""
     bits = keys % np.uint64(MAP_BITS)
