@@ -39,3 +39,9 @@ def test_no_python_in_relational_queries(spark, name):
 def test_forecast_is_one_grouped_pandas_pass(spark):
     plan = _plan(Q.forecast_by_ticker(spark, data_dir("sf0.001")))
     assert plan.count("FlatMapGroupsInPandas") == 1
+
+
+def test_chart_of_one_symbol_reads_only_its_rows(spark):
+    chart = Q.symbol_chart(spark, data_dir("sf0.001"), "bmz")
+    assert _plan(chart).count("EqualTo(ticker,BMZ)") >= 3
+    assert Q.symbol_chart(spark, data_dir("sf0.001"), "no such symbol").isEmpty()
