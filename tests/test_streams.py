@@ -1,16 +1,18 @@
 """Streaming jobs end to end: each must agree with the batch computation."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickwise import schemas as S
+from tickwise.operators.merge import fold_batches, purge, purge_before, upsert_intraday, upsert_intraday_batch
 from tickwise.plans import jobs
 from tickwise.plans import queries as Q
 from tickwise.sources.tables import new_run_folder, realtime_table
-from tickwise.sources.topic import folder_topic, land_records, read_topic_stream
+from tickwise.sources.topic import folder_topic, land_records, read_topic, read_topic_stream
 from tickwise.streaming.bars import StreamRun, bar_updates, last_updates, upsert_sink, write_updates_stream
+from tickwise.streaming.settings import STATE_PARTITIONS
 
 MEASURES = ["window_end", "max_high", "min_low", "avg_close", "close_price", "total_volume"]
 
@@ -157,6 +159,62 @@ def test_rate_limit_per_trigger(spark):
     assert max(sizes) <= 4000 and sum(sizes) == spark.read.parquet(f"{root}/quote_messages.parquet").count()
 
 
+def bar(spark, second, ticker, value):
+    """One made-up bar of a window that starts ``second`` seconds after one o'clock."""
+    start = datetime(2025, 4, 4, 13) + timedelta(seconds=second)
+    return spark.createDataFrame([(start, start + timedelta(seconds=10), ticker, *[value] * 6)], S.STOCK_REALTIME)
+
+
+def test_a_batch_shows_in_the_table_without_rewriting_its_hour(spark):
+    table = realtime_table(spark, new_run_folder(spark, "test_append") + "/bars").create(bar(spark, 0, "A", 1.0))
+    files = {r[0] for r in table.read_stored().select(F.input_file_name()).collect()}
+    sink = upsert_sink(table, StreamRun("unused"))
+    sink(bar(spark, 0, "A", 2.0).union(bar(spark, 10, "B", 5.0)), 0)
+    sink(bar(spark, 10, "B", 4.0), 1)
+    assert {r[0] for r in table.read_stored().select(F.input_file_name()).collect()} == files
+    expected = {"A": (1.0, 2.0), "B": (5.0, 4.0)}
+    assert {r.ticker: (r.min_open, r.close_price) for r in table.read().collect()} == expected
+    fold_batches(table)
+    assert {r.ticker: (r.min_open, r.close_price) for r in table.read_stored().collect()} == expected
+    assert not table.has_batches()
+
+
+def test_a_new_merge_or_purge_takes_appended_batches_along(spark):
+    table = realtime_table(spark, new_run_folder(spark, "test_along") + "/bars").create(bar(spark, 0, "A", 1.0))
+    upsert_intraday_batch(table, bar(spark, 0, "A", 2.0), 7)
+    upsert_intraday(table, bar(spark, 0, "A", 3.0))
+    assert [(r.min_open, r.close_price) for r in table.read().collect()] == [(1.0, 3.0)]
+    upsert_intraday_batch(table, bar(spark, 3600, "B", 2.0), 8)
+    purge_before(table, datetime(2025, 4, 4, 14, tzinfo=timezone.utc))
+    assert [r.ticker for r in table.read().collect()] == ["B"]
+    purge(table)
+    assert table.read().isEmpty()
+
+
+def test_state_has_few_partitions_whatever_the_session_shuffles_by(spark):
+    run = new_run_folder(spark, "test_state")
+    topic, updates = folder_topic(f"{run}/topic"), StreamRun(f"{run}/checkpoint", updates=f"{run}/updates")
+    land_records(quotes(spark, [("2025-04-04T13:00:00", "A", 1)]), topic)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        query = write_updates_stream(bar_updates(spark, topic), updates)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] == STATE_PARTITIONS
+
+
+def test_landed_files_are_not_followed_by_tiny_ones(spark):
+    topic = folder_topic(new_run_folder(spark, "test_landing") + "/topic")
+    rows = spark.range(20_000).selectExpr("'made up' value", "'t' topic", "0 partition", "id offset",
+                                          "timestamp_millis(id) timestamp")
+    land_records(rows, topic, max_records=1000)
+    sizes = [r["count"] for r in read_topic(spark, topic).groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) <= 1000 and len(sizes) <= 26
+
+
 def test_replayed_batch_changes_nothing(spark):
     from tickwise.operators.quotes import ticks, window_bars
     root = data_dir("sf0.001")
