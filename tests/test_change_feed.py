@@ -57,3 +57,10 @@ def test_blocks_match_brute_force(spark):
     for block in (5, 60, 100000):
         got = sorted((r.partition, r.offset) for r in price_change_feed(df, block_seconds=block).collect())
         assert got == _brute(rows), block
+
+
+def test_ticks_are_sorted_once_for_each_reading(spark, capsys):
+    messages = spark.createDataFrame([], "partition int, offset bigint, value string, timestamp timestamp")
+    price_change_feed(messages).explain()
+    sorts = [line for line in capsys.readouterr().out.splitlines() if "Sort [" in line and "timestamp" in line]
+    assert len(sorts) == 2  # one for the points, one for the ends of the blocks
