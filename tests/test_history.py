@@ -1,5 +1,6 @@
 """Readjusted history, its gaps and provisional day bars, on rows made up for the test."""
 
+import uuid
 from datetime import date, datetime, timezone
 
 import pytest
@@ -95,6 +96,17 @@ def test_gaps_reach_over_weekends_and_to_the_last_session(spark):
     assert history_gaps(history.where("false"), listed).count() == 0
 
 
+@pytest.fixture
+def own_database(spark):
+    """An empty catalog, whatever tables other queries of the session keep."""
+    name = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    spark.catalog.setCurrentDatabase(name)
+    yield
+    spark.catalog.setCurrentDatabase("default")
+
+
+@pytest.mark.usefixtures("own_database")
 @pytest.mark.parametrize(("minute", "kept"), [(0, [13, 14]), (30, [14])])
 def test_purge_leaves_later_hours_untouched(spark, minute, kept):
     table = realtime_table(spark, new_run_folder(spark, "purge") + "/bars")
