@@ -11,6 +11,7 @@ from tickwise.plans import jobs
 from tickwise.plans import queries as Q
 from tickwise.sources.tables import new_run_folder, realtime_table
 from tickwise.sources.topic import folder_topic, land_records, read_topic, read_topic_stream
+from tickwise.streaming.alerts import read_alerts, run_alerts
 from tickwise.streaming.bars import StreamRun, bar_updates, last_updates, upsert_sink, write_updates_stream
 from tickwise.streaming.settings import STATE_PARTITIONS
 
@@ -229,3 +230,23 @@ def test_replayed_batch_changes_nothing(spark):
     once = sorted(tuple(str(v) for v in r) for r in table.read().collect())
     sink(second, 1)
     assert sorted(tuple(str(v) for v in r) for r in table.read().collect()) == once
+
+
+def test_alerts_read_the_history_once_whatever_the_triggers(spark):
+    reads = []
+    for triggers in (1, 3):
+        run, seen = new_run_folder(spark, "test_levels"), spark.sparkContext.accumulator(0)
+        topic = folder_topic(f"{run}/topic")
+        for i in range(triggers):
+            land_records(quotes(spark, [("2025-04-04T13:00:00", "A", 9 + i)], i), topic)
+
+        def counted(close, seen=seen):
+            seen.add(1)
+            return close
+
+        history = spark.createDataFrame([(date(2025, 4, 1), "A", 5.0)], "date date, ticker string, close double")
+        history = history.withColumn("close", F.udf(counted, "double")("close"))
+        run_alerts(spark, topic, history, date(2025, 4, 4), f"{run}/alerts", f"{run}/checkpoint")
+        assert [(r.kind, r.price, r.level) for r in read_alerts(spark, f"{run}/alerts").collect()] == [("high", 9.0, 5.0)]
+        reads.append(seen.value)
+    assert reads[0] == reads[1] > 0
