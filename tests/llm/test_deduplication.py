@@ -35,6 +35,12 @@ def test_all_linked_fingerprints_are_found(spark):
     assert got == {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 4}
 
 
+def test_keys_of_fingerprints_are_not_broadcast(spark, capsys):
+    simhash.linked_fingerprints(spark.range(9).withColumnRenamed("id", "fp")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_copies_share_a_group(spark):
     text = sentences(6, 1, words=600)[0]
     texts = [text, text.upper(), text + " end", None, "", " ", *sentences(7, 3, words=200)]

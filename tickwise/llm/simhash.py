@@ -107,12 +107,13 @@ def chain_within_budget(differing: Column, max_distance: int) -> Column:
 def linked_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     """All pairs ``a < b`` of distinct fingerprints at most ``max_distance`` bits apart.
 
-    ``prints`` has one long column ``fp`` without repeats.
+    ``prints`` has one long column ``fp`` without repeats. Its keys are many times its
+    size, which Spark does not foresee, so they are merged rather than broadcast.
     """
     keys = F.explode(F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits"))
                                for i, m in enumerate(key_masks(max_distance))]))
     keyed = prints.select("fp", keys.alias("k")).select("fp", "k.mask", "k.bits")
-    left, right = keyed.withColumnRenamed("fp", "a"), keyed.withColumnRenamed("fp", "b")
+    left, right = keyed.withColumnRenamed("fp", "a").hint("merge"), keyed.withColumnRenamed("fp", "b")
     differing = F.col("a").bitwiseXOR(F.col("b"))
     return (left.join(right, (left.mask == right.mask) & (left.bits == right.bits) & (F.col("a") < F.col("b"))
                       & chain_within_budget(differing, max_distance) & (F.bit_count(differing) <= max_distance))
