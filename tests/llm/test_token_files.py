@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from tickwise.llm import token_files
 from tickwise.llm.staging import Staging
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+LIBRARY = Tokenizer.from_file(FILE) if os.path.exists(FILE) else None
 
 
 @given(st.lists(st.integers(0, 2 ** 32 - 1) | st.integers(0, 9), max_size=300), st.integers(0, 300), st.integers(0, 300))
@@ -35,3 +37,25 @@ def test_files_hold_the_ids_of_the_library(spark, texts):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+
+
+@pytest.fixture(scope="module")
+def tokenizer():
+    if not os.path.exists(FILE):
+        pytest.skip("TOKENIZER_DIR names no tokenizer files")
+    with open(FILE, encoding="utf-8") as file:
+        return token_files.WordTokenizer(file.read())
+
+
+@given(st.lists(st.none() | st.text("aBs'.,!9 \n<|\u00c9\u030c\u03a3\u0130") | st.just("x.A<|endoftext|>B.y"), max_size=5))
+def test_words_have_the_ids_of_the_whole_text(tokenizer, texts):
+    ids, edges = tokenizer.encode(pa.array(texts, pa.string()))
+    assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [
+        LIBRARY.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def test_a_word_is_asked_once_whatever_follows_it(tokenizer):
+    tokenizer.forget()
+    for _ in range(2):
+        tokenizer.encode(pa.array(["Rain, rain!", "RAIN."]))
+    assert tokenizer.words.to_pylist() == [b"rain", b",", b"!", b"."]
