@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.shipping import ship_package_by_value
 from tickwise.llm.hashing import mixed, rows_of, slices, utf8, word_hashes
-from tickwise.llm.staging import Staging
+from tickwise.llm.staging import Staging, small_batches
 
 END = np.uint64(1)
 BLOCK_BYTES = 8 << 20
@@ -218,6 +218,29 @@ def document_scores(tokens: int, vocabulary: int, weights: np.ndarray):
     return run
 
 
+def block_scores(staging: Staging, blocks: DataFrame) -> tuple[DataFrame, int]:
+    """The scores of all documents of ``blocks``, written down, and the number of training tokens."""
+    sizes = blocks.select(F.explode(F.arrays_zip("n_tokens", "learned")).alias("d")).select("d.*")
+    everything, tokens = sizes.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)),
+                                   F.coalesce(F.sum(F.when(F.col("learned"), F.col("n_tokens"))), F.lit(0))).first()
+
+    keys = blocks.mapInArrow(counted_keys(everything // KEYS_PER_BUCKET + 1),
+                             "block long, kind long, bucket long, keys binary, counts binary")
+    counted = staging.table(keys.groupBy("kind", "bucket").applyInArrow(
+        totals, "block long, kind long, bucket long, size long, counts binary, seen long"))
+    vocabulary = counted.where("kind = 1").agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
+
+    answers = counted.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("kind", "bucket", "size", "counts"))).alias("answers"))
+    answered = staging.table(blocks.join(answers, "block"))
+    cells = (answered.mapInArrow(held_out_cells(tokens, vocabulary), "cell long, n long")
+             .groupBy("cell").agg(F.sum("n").alias("n")).collect())  # few: the levels of a histogram
+    weights = mixture_weights(*np.array(cells, np.int64).reshape(-1, 2).T, vocabulary)
+    scored = staging.table(answered.mapInArrow(
+        document_scores(tokens, vocabulary, weights),
+        "doc_id long, n_tokens long, n_known long, base_score double, score double"))
+    return scored, tokens
+
+
 def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every text by a model of the texts for which ``learn`` is true.
 
@@ -236,23 +259,7 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
     wanted = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
                          F.coalesce(learn, F.lit(False)).alias("learned"))
     blocks = staging.table(wanted.mapInArrow(word_blocks, BLOCK_SCHEMA))
-    sizes = blocks.select(F.explode(F.arrays_zip("n_tokens", "learned")).alias("d")).select("d.*")
-    everything, tokens = sizes.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)),
-                                   F.coalesce(F.sum(F.when(F.col("learned"), F.col("n_tokens"))), F.lit(0))).first()
-
-    keys = blocks.mapInArrow(counted_keys(everything // KEYS_PER_BUCKET + 1),
-                             "block long, kind long, bucket long, keys binary, counts binary")
-    counted = staging.table(keys.groupBy("kind", "bucket").applyInArrow(
-        totals, "block long, kind long, bucket long, size long, counts binary, seen long"))
-    vocabulary = counted.where("kind = 1").agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
-
-    answers = counted.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("kind", "bucket", "size", "counts"))).alias("answers"))
-    answered = staging.table(blocks.join(answers, "block"))
-    cells = (answered.mapInArrow(held_out_cells(tokens, vocabulary), "cell long, n long")
-             .groupBy("cell").agg(F.sum("n").alias("n")).collect())  # few: the levels of a histogram
-    weights = mixture_weights(*np.array(cells, np.int64).reshape(-1, 2).T, vocabulary)
-    scored = answered.mapInArrow(
-        document_scores(tokens, vocabulary, weights),
-        "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    with small_batches(docs.sparkSession):
+        scored, tokens = block_scores(staging, blocks)
     return scored.select(F.col("doc_id").alias(id_column), "n_tokens", "n_known",
                          F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
