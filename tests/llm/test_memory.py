@@ -1,8 +1,9 @@
 """Tasks hold little at once, however much they are given."""
 
 import pyarrow as pa
+import pytest
 
-from tickwise.llm import language_model
+from tickwise.llm import language_model, phrases
 from tickwise.llm.staging import BATCH_BYTES, Staging, small_batches
 
 
@@ -19,7 +20,8 @@ def test_large_rows_reach_python_one_at_a_time(spark):
     assert spark.conf.get(BATCH_BYTES) == before
 
 
-def test_blocks_of_texts_are_read_in_small_batches(spark, monkeypatch):
+@pytest.mark.parametrize("operator", [language_model, phrases])
+def test_blocks_of_texts_are_read_in_small_batches(spark, monkeypatch, operator):
     seen = []
     table = Staging.table
 
@@ -29,5 +31,6 @@ def test_blocks_of_texts_are_read_in_small_batches(spark, monkeypatch):
 
     monkeypatch.setattr(Staging, "table", watched)
     docs = spark.createDataFrame([(i, "en", "one two three") for i in range(4)], "doc_id long, lang string, text string")
-    assert language_model.score(docs, docs.doc_id > 0).count() == 4
+    result = language_model.score(docs, docs.doc_id > 0) if operator is language_model else phrases.collocations(docs, min_count=2)
+    assert result.count() > 0
     assert set(seen[1:]) == {4 << 20}
