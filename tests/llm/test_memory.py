@@ -1,12 +1,25 @@
 """Tasks hold little at once, however much they are given."""
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tickwise.llm import language_model, phrases
+from tickwise.llm import language_model, phrases, quality
 from tickwise.llm.staging import BATCH_BYTES, Staging, small_batches
 
 
+def test_quality_scores_need_little_memory():
+    texts = pa.array(["Some words of a text that is made up for this test. " * 40] * 2000)
+    tracemalloc.start()
+    try:
+        quality.scores(texts, np.zeros(1 << quality.TABLE_BITS, np.float32), 0.0)
+        assert tracemalloc.get_traced_memory()[1] < 150 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_large_rows_reach_python_one_at_a_time(spark):
     rows = Staging(spark, "large_rows").table(spark.range(0, 6, 1, 1).selectExpr("id", "repeat('x', 3000000) AS text"))
 

@@ -27,7 +27,8 @@ DIMENSIONS = 8
 EPOCHS = 6
 LEARNING_RATE = 2.0
 LETTER_RUNS = (3, 4)
-BYTES_AT_ONCE = 1 << 22
+#: Text that is worked on at once. Its hashes take some hundred times as much memory.
+BYTES_AT_ONCE = 1 << 19
 
 
 def _slots(hashes: np.ndarray, kind: int) -> np.ndarray:
